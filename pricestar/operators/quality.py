@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricestar.functions.dates import parse_day
@@ -143,12 +143,12 @@ def match_dimension_keys(staged: DataFrame, dim_commodity: DataFrame) -> DataFra
 def _ids_of_groups(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """For groups of two or more rows: the keys, the ids ascending and the row count.
 
-    Groups are first counted with map-side combine; only qualifying groups are
-    joined back and collected.
+    One shuffle on the keys: a windowed count marks the repeated groups, and the
+    following grouping reuses that partitioning, so only repeated keys build lists.
     """
-    many = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
-    cond = [df[k].eqNullSafe(many[k]) for k in keys]
-    members = df.join(many, cond, "inner").select(*[df[k] for k in keys], df[id_col], many["row_count"])
+    w = Window.partitionBy(*keys)
+    members = (df.select(*keys, id_col, F.count(F.lit(1)).over(w).alias("row_count"))
+               .where(F.col("row_count") > 1))
     return (members.groupBy(*keys)
             .agg(F.array_sort(F.collect_list(id_col)).alias("ids"), F.max("row_count").alias("row_count")))
 

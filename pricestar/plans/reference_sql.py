@@ -67,7 +67,7 @@ INCOMPLETE_FEED_ROWS_SQL = f"""
 SELECT source_file, line_no, missing_columns FROM (
   SELECT source_file, line_no,
          list_filter([{", ".join(f"CASE WHEN {_missing(c)} THEN '{c}' END" for c in FEED_COLUMNS)}],
-                     x -> x IS NOT NULL) AS missing_columns
+                     lambda x: x IS NOT NULL) AS missing_columns
   FROM price_reports WHERE line_no <> 2)
 WHERE len(missing_columns) > 0"""
 
@@ -200,7 +200,7 @@ flags AS (
     CASE WHEN NOT EXISTS (SELECT 1 FROM dim_commodity c WHERE c.category = k.category
                           AND c.commodity_name = k.commodity_name AND c.unit = k.unit) THEN 'commodity' END,
     CASE WHEN NOT EXISTS (SELECT 1 FROM dim_market_type m WHERE m.market_type = k.market_type)
-         THEN 'market_type' END], x -> x IS NOT NULL) AS missing_keys
+         THEN 'market_type' END], lambda x: x IS NOT NULL) AS missing_keys
   FROM keyed k)
 SELECT * FROM flags WHERE len(missing_keys) > 0"""
 
