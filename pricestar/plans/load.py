@@ -180,6 +180,21 @@ def load_feed_batch(warehouse: Warehouse, feed: DataFrame, *, check_stored: bool
                        fill_region=fill_region, stop_after_dimensions=stop_after_dimensions)
 
 
+def load_csv_batch(warehouse: Warehouse, lines: DataFrame, **options) -> LoadReport:
+    """Run the incremental load on raw CSV lines (``file_name``, ``line_no``, ``text``).
+
+    The required columns are checked against every file's cleaned header before
+    any record is read; the records then load as one batch, the file name
+    serving as source file.
+    """
+    from pricestar.sources import csv_feed
+
+    missing = csv_feed.missing_header_columns(lines)
+    if missing:
+        raise FeedError(f"feed files lack required columns: {', '.join(missing)}")
+    return load_feed_batch(warehouse, csv_feed.as_feed(csv_feed.scan_feed_lines(lines)), **options)
+
+
 def create_star_schema(warehouse: Warehouse) -> None:
     """Create the four dimension tables and the fact table, empty, where missing."""
     warehouse.create()

@@ -16,6 +16,7 @@ from pricestar.config import checkpoint_root, scratch_dir
 from pricestar.model import FEED_COLUMNS, FOOD_PRICE_STAR, LINE_NO, SOURCE_FILE
 from pricestar.operators import analytics, quality, staging
 from pricestar.plans import load
+from pricestar.sources import csv_feed
 from pricestar.sources.warehouse import ParquetWarehouse
 
 WAREHOUSE_TABLES = [d.table for d in FOOD_PRICE_STAR.dimensions] + [FOOD_PRICE_STAR.fact_table]
@@ -317,3 +318,27 @@ def appended_view(wh: ParquetWarehouse, start: int) -> DataFrame:
     facts = wh.read(FOOD_PRICE_STAR.fact_table).where(F.col(FOOD_PRICE_STAR.fact_key) > F.lit(start))
     return analytics.star_view(facts, wh.read("dim_date"), wh.read("dim_location"),
                                wh.read("dim_commodity"), wh.read("dim_market_type"))
+
+
+# --- Raw CSV feed files --------------------------------------------------------------------
+
+def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw feed files as text lines: file name, line number and the line."""
+    return table(spark, folder, "feed_lines").select(csv_feed.FILE_NAME, LINE_NO, csv_feed.TEXT)
+
+
+def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records parsed from the stored CSV lines, matched to each file's header."""
+    return csv_feed.scan_feed_lines(feed_lines(spark, folder))
+
+
+def extract_and_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging table built from the stored CSV lines, without locators."""
+    records = csv_feed.as_feed(csv_feed.scan_feed_lines(feed_lines(spark, folder)))
+    return staging.staged_fields(staging.extract_and_clean(records))
+
+
+def run_feed_load_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage counts of one incremental load whose batch is every stored CSV file."""
+    report = load.load_csv_batch(warehouse_over(spark, folder), feed_lines(spark, folder))
+    return report.to_frame(spark)
