@@ -342,3 +342,43 @@ def run_feed_load_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Stage counts of one incremental load whose batch is every stored CSV file."""
     report = load.load_csv_batch(warehouse_over(spark, folder), feed_lines(spark, folder))
     return report.to_frame(spark)
+
+
+# --- Streaming ----------------------------------------------------------------------------
+
+def stream_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts appended by streaming the stored feed into the warehouse, one file per load."""
+    from pricestar.streaming import feed_stream
+
+    wh = warehouse_over(spark, folder)
+    start = load.max_id(wh.read(FOOD_PRICE_STAR.fact_table), FOOD_PRICE_STAR.fact_key)
+    stream = feed_stream.read_feed_stream(spark, f"{folder.rstrip('/')}/price_reports.parquet")
+    query = feed_stream.load_feed_stream(stream, wh, scratch_dir(spark, "feed-stream-checkpoint"),
+                                         scratch_dir(spark, "feed-stream-progress"))
+    query.awaitTermination()
+    return appended_view(wh, start)
+
+
+def stream_feed_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file read, complete and staged row counts kept by a stream over the stored feed."""
+    from pricestar.streaming import feed_stream
+
+    output = scratch_dir(spark, "feed-quality-counts")
+    stream = feed_stream.read_feed_stream(spark, f"{folder.rstrip('/')}/price_reports.parquet")
+    feed_stream.stream_quality_counts(stream, output,
+                                      scratch_dir(spark, "feed-quality-checkpoint")).awaitTermination()
+    return feed_stream.read_quality_counts(spark, output)
+
+
+def stream_avg_price_by_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    """Average local price per commodity name, kept by a stream over the stored facts."""
+    from pricestar.streaming import feed_stream
+
+    dims = stored_dimensions(spark, folder)
+    path = f"{folder.rstrip('/')}/fact_food_prices.parquet"
+    facts = feed_stream.file_stream(spark, path, spark.read.parquet(path).schema)
+    output = scratch_dir(spark, "commodity-price-sums")
+    feed_stream.stream_commodity_price_sums(
+        facts, dims["dim_date"], dims["dim_location"], dims["dim_commodity"], dims["dim_market_type"],
+        output, scratch_dir(spark, "commodity-price-checkpoint")).awaitTermination()
+    return feed_stream.running_avg_price(spark, output)

@@ -415,6 +415,19 @@ RESUME_INTERRUPTED_LOAD_SQL = LOAD_FACT_TABLE_SQL
 BACKFILL_LOCATION_REGION_SQL = """
 SELECT location_id, coalesce(region, admin1) AS region, admin1, admin2, market FROM dim_location"""
 
+# Per-file counts that the streaming quality job keeps: rows after the tag line,
+# complete rows, and distinct cleaned rows within each file alone.
+STREAM_FEED_QUALITY_COUNTS_SQL = f"""
+WITH {_STAGING},
+per_file AS (SELECT DISTINCT source_file, {_FIELDS} FROM cleaned)
+SELECT r.source_file, count(*) AS rows_read,
+       count(*) FILTER (WHERE NOT ({_ANY_MISSING})) AS rows_complete,
+       coalesce(max(s.n), 0) AS rows_staged
+FROM raw r
+LEFT JOIN (SELECT source_file, count(*) AS n FROM per_file GROUP BY source_file) s
+  ON r.source_file = s.source_file
+GROUP BY r.source_file"""
+
 REFERENCE_SQL: dict[str, str] = {
     "extract_and_clean_feed": EXTRACT_AND_CLEAN_FEED_SQL,
     "incomplete_feed_rows": INCOMPLETE_FEED_ROWS_SQL,
@@ -444,6 +457,8 @@ REFERENCE_SQL: dict[str, str] = {
     "filter_by_region": FILTER_BY_REGION_SQL,
     "filter_by_region_filled": FILTER_BY_REGION_FILLED_SQL,
     "avg_price_by_commodity": AVG_PRICE_BY_COMMODITY_SQL,
+    "stream_avg_price_by_commodity": AVG_PRICE_BY_COMMODITY_SQL,
+    "stream_feed_quality_counts": STREAM_FEED_QUALITY_COUNTS_SQL,
     "avg_price_by_commodity_unit_market_type": AVG_PRICE_BY_COMMODITY_UNIT_MARKET_TYPE_SQL,
     "avg_price_by_region_commodity": AVG_PRICE_BY_REGION_COMMODITY_SQL,
     "monthly_avg_price_by_commodity": MONTHLY_AVG_PRICE_BY_COMMODITY_SQL,
