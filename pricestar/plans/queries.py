@@ -9,6 +9,8 @@ in place and only appended rows are written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -382,3 +384,42 @@ def stream_avg_price_by_commodity(spark: SparkSession, folder: str) -> DataFrame
         facts, dims["dim_date"], dims["dim_location"], dims["dim_commodity"], dims["dim_market_type"],
         output, scratch_dir(spark, "commodity-price-checkpoint")).awaitTermination()
     return feed_stream.running_avg_price(spark, output)
+
+
+# --- Warehouse in a relational database ---------------------------------------------------
+
+def copy_warehouse(source: ParquetWarehouse, target) -> None:
+    """Copy every table of ``source`` into ``target``, table by table."""
+    for name in WAREHOUSE_TABLES:
+        target.append(name, source.read(name))
+
+
+def load_to_jdbc_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage counts of one incremental load into a warehouse kept in a JDBC database.
+
+    The stored tables are copied into an embedded in-memory Derby database (it
+    lives inside this Spark process; no server runs), the load reads and
+    appends its tables through Spark's JDBC reader and writer, and afterwards
+    every table is read back from the database and checked against the load's
+    counts.  On a cluster, pass a :class:`JdbcWarehouse` that names a database
+    every executor reaches to :func:`pricestar.plans.load.load_feed_batch`.
+    """
+    from pricestar.sources.warehouse import JdbcWarehouse
+
+    url = f"jdbc:derby:memory:pricestar_{uuid.uuid4().hex[:12]};create=true"
+    # Derby binds a null string as CLOB, so text columns stay CLOB, its default.
+    wh = JdbcWarehouse(spark, url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"},
+                       text_type=None, read_partitions=spark.sparkContext.defaultParallelism)
+    stored = warehouse_over(spark, folder)
+    copy_warehouse(stored, wh)
+    before = {name: wh.read(name).count() for name in WAREHOUSE_TABLES}
+    report = load.load_feed_batch(wh, price_reports(spark, folder))
+    added = {spec.table: report.metrics[load.ADDED_METRIC[spec.table]]
+             for spec in FOOD_PRICE_STAR.dimensions}
+    added[FOOD_PRICE_STAR.fact_table] = report.metrics["facts_added"]
+    for name in WAREHOUSE_TABLES:
+        after = wh.read(name).count()
+        if after != before[name] + added[name]:
+            raise RuntimeError(f"{name} holds {after} rows after the load, "
+                               f"expected {before[name]} + {added[name]}")
+    return report.to_frame(spark)

@@ -153,16 +153,23 @@ class JdbcWarehouse(Warehouse):
     """Tables in a relational database reached over JDBC.
 
     ``properties`` carries the driver class and credentials; string columns are
-    declared ``VARCHAR`` when a table is created, for databases without an
-    unbounded text type.
+    declared as ``text_type`` when a table is created (``VARCHAR(1024)`` by
+    default, for databases without an unbounded text type; ``None`` keeps the
+    type Spark's dialect for the database picks).  With ``read_partitions`` above one, a table is read
+    by that many parallel range queries over its surrogate key (bounds taken
+    from the database first), instead of one query through one connection.
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None,
-                 star: StarSpec = FOOD_PRICE_STAR, varchar_length: int = 1024):
+                 star: StarSpec = FOOD_PRICE_STAR, text_type: str | None = "VARCHAR(1024)",
+                 read_partitions: int = 1):
         super().__init__(spark, star)
         self.url = url
         self.properties = dict(properties or {})
-        self.varchar_length = varchar_length
+        self.text_type = text_type
+        self.read_partitions = read_partitions
+        self.keys = {d.table: d.surrogate_key for d in star.dimensions}
+        self.keys[star.fact_table] = star.fact_key
 
     def exists(self, table: str) -> bool:
         try:
@@ -175,6 +182,17 @@ class JdbcWarehouse(Warehouse):
         from pyspark.sql import functions as F
 
         df = self.spark.read.jdbc(self.url, table, properties=self.properties)
+        key = self.keys.get(table)
+        if self.read_partitions > 1 and key:
+            col = next(c for c in df.columns if c.lower() == key.lower())
+            low, high = (self.spark.read.format("jdbc").options(**self.properties)
+                         .option("url", self.url)
+                         .option("query", f'SELECT MIN("{col}") AS lo, MAX("{col}") AS hi FROM {table}')
+                         .load().first())
+            if low is not None:
+                df = self.spark.read.jdbc(self.url, table, column=f'"{col}"', lowerBound=int(low),
+                                          upperBound=int(high) + 1, numPartitions=self.read_partitions,
+                                          properties=self.properties)
         by_lower = {c.lower(): c for c in df.columns}
         return df.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name)
                            for f in self.schemas[table].fields])
@@ -182,9 +200,8 @@ class JdbcWarehouse(Warehouse):
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
         strings = [f.name for f in self.schemas[table].fields if isinstance(f.dataType, T.StringType)]
         props = dict(self.properties)
-        if strings:
-            props["createTableColumnTypes"] = ", ".join(
-                f"{c} VARCHAR({self.varchar_length})" for c in strings)
+        if strings and self.text_type:
+            props["createTableColumnTypes"] = ", ".join(f"{c} {self.text_type}" for c in strings)
         if mode == "overwrite":
             props["truncate"] = "true"
         df.write.jdbc(self.url, table, mode=mode, properties=props)
