@@ -423,3 +423,12 @@ def load_to_jdbc_warehouse(spark: SparkSession, folder: str) -> DataFrame:
             raise RuntimeError(f"{name} holds {after} rows after the load, "
                                f"expected {before[name]} + {added[name]}")
     return report.to_frame(spark)
+
+
+# --- The original loader's behaviour -------------------------------------------------------
+
+def legacy_compatible_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage counts and fault flags of one load with the original loader's behaviour."""
+    from pricestar.plans.legacy_load import legacy_load
+
+    return legacy_load(warehouse_over(spark, folder), price_reports(spark, folder)).to_frame(spark)
