@@ -58,6 +58,20 @@ def with_arrival_order(feed: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that fewer tasks read than the session has cores.
+
+    A feed stored as one file with one row group is read by a single task,
+    which would then clean and pre-aggregate every row alone.  A round-robin
+    repartition to the default parallelism spreads that work.  An input that
+    already has at least that many partitions (any feed of real size) is left
+    as it is and pays no extra shuffle.  Rows keep their locators, so nothing
+    depends on the order the repartition gives.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def drop_tag_lines(feed: DataFrame) -> DataFrame:
     """Drop line 2 of every file, whatever it holds."""
     return feed.where(F.col(LINE_NO) != TAG_LINE)

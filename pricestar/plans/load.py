@@ -35,7 +35,7 @@ from pricestar.model import (
 from pricestar.operators.dimensions import DimensionLoad, load_dimension, max_id
 from pricestar.operators.facts import fact_metrics, flag_facts, lookup_keys, number_facts
 from pricestar.operators.staging import (
-    any_missing, clean_fields, deduplicate, drop_tag_lines, feed_fields, strip_column_names,
+    any_missing, clean_fields, deduplicate, drop_tag_lines, feed_fields, spread, strip_column_names,
     strip_names, with_arrival_order,
 )
 from pricestar.sources.warehouse import Warehouse
@@ -90,7 +90,7 @@ class StagedBatch:
 
 def stage_batch(feed: DataFrame) -> StagedBatch:
     """Stage a raw feed and store the staging table, counting read and complete rows."""
-    located = strip_column_names(with_arrival_order(feed))
+    located = spread(strip_column_names(with_arrival_order(feed)))
     fields = feed_fields(located)
     obs = Observation("feed_rows")
     read = drop_tag_lines(located).observe(

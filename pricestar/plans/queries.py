@@ -29,8 +29,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def price_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw feed table: locators and the sixteen text fields."""
-    return table(spark, folder, "price_reports").select(SOURCE_FILE, LINE_NO, *FEED_COLUMNS)
+    """The raw feed table: locators and the sixteen text fields, spread over the cores."""
+    return staging.spread(table(spark, folder, "price_reports").select(SOURCE_FILE, LINE_NO, *FEED_COLUMNS))
 
 
 def stored_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
