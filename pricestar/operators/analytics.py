@@ -77,8 +77,15 @@ def admin1_of_location(dim_location: DataFrame, location_id: int) -> DataFrame:
 
 
 def _avg(c: str, scale: int) -> Column:
-    precision = 14
-    return F.avg(c).cast(f"decimal({precision},{scale})")
+    """Mean of the non-null values, rounded half up to ``scale`` places; null when there are none.
+
+    Spark's ``avg`` on decimals cuts the quotient at the result scale instead
+    of rounding it, so the exact decimal sum is divided by the count here and
+    the cast does the rounding.
+    """
+    n = F.count(c)
+    mean = F.when(n > 0, F.sum(c) / n.cast("decimal(20,0)"))
+    return mean.cast(f"decimal(14,{scale})")
 
 
 def avg_price_by(view: DataFrame, keys: list[str], usd: bool = False,

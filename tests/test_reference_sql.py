@@ -37,3 +37,19 @@ def test_matches_reference(spark, sf_small, name):
             assert abs(estimates[key] - value) <= APPROXIMATE[name] * value, (key, estimates[key], value)
         return
     assert as_multiset(spark_rows) == as_multiset(ref_rows), diff(spark_rows, ref_rows)
+
+
+def test_means_round_half_up(spark):
+    from decimal import Decimal
+
+    from pricestar.operators import analytics
+
+    # Made-up prices whose exact mean, 44.4199375, ends on a tie at the seventh place.
+    prices = [Decimal("44.42")] * 159 + [Decimal("44.41")]
+    view = spark.createDataFrame([("Sugar", "Head", "Retail", p, None) for p in prices],
+                                 "commodity_name string, unit string, market_type string, "
+                                 "price_kes decimal(10,2), price_usd decimal(10,4)")
+    row = analytics.avg_price_by_commodity_unit_market_type(view).first()
+    assert row.avg_price_kes == Decimal("44.419938")
+    assert row.avg_price_usd is None
+    assert row.observations == 160
