@@ -95,9 +95,14 @@ def load_dimension(warehouse, staged: DataFrame, spec: DimensionSpec,
     """Append the batch's new members of one dimension and return them.
 
     The returned rows are read back from the table (ids above the old maximum),
-    so they stay correct after the append.  An empty batch writes nothing.
+    so they stay correct after the append.  A batch without new members is
+    found by one small job and writes nothing.
     """
-    rows, start = plan_dimension_load(staged, warehouse.read(spec.table), spec, fill_region)
+    stored = warehouse.read(spec.table)
+    if new_members(members(staged, spec), stored, spec).limit(1).count() == 0:
+        start = max_id(stored, spec.surrogate_key)
+        return DimensionLoad(spec, start, 0, stored.where(F.lit(False)))
+    rows, start = plan_dimension_load(staged, stored, spec, fill_region)
     rows = rows.checkpoint(eager=True)
     added = rows.count()
     if added:

@@ -8,7 +8,7 @@ Order of work, each step a Spark job over the previous step's stored output:
    counts are observed on that same scan;
 3. validate the staging table in one aggregate pass: an unreadable date or an
    unstorable price stops the load before any table is written;
-4. load the four dimensions, each appending only its new members;
+4. load the four dimensions side by side, each appending only its new members;
 5. look up the keys against the dimensions as they now are, flag orphans and
    already stored grains, write the flagged facts to the checkpoint folder,
    count them, number the new ones and append them.
@@ -21,6 +21,7 @@ only facts remain to be appended.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,10 +31,11 @@ from pricestar.config import scratch_dir
 from pricestar.functions.dates import parse_day
 from pricestar.functions.prices import storable
 from pricestar.model import (
-    FOOD_PRICE_STAR, PRICE_KES_TYPE, PRICE_USD_TYPE, REQUIRED_COLUMNS, StarSpec,
+    FOOD_PRICE_STAR, LINE_NO, PRICE_KES_TYPE, PRICE_USD_TYPE, REQUIRED_COLUMNS, StarSpec,
 )
 from pricestar.operators.dimensions import DimensionLoad, load_dimension, max_id
 from pricestar.operators.facts import fact_metrics, flag_facts, lookup_keys, number_facts
+from pricestar.operators.keys import BUCKET_LINES
 from pricestar.operators.staging import (
     any_missing, clean_fields, deduplicate, drop_tag_lines, feed_fields, spread, strip_column_names,
     strip_names, with_arrival_order,
@@ -139,8 +141,13 @@ def load_staged(warehouse: Warehouse, report: LoadReport, staged: DataFrame, *,
                 stop_after_dimensions: bool = False) -> LoadReport:
     """Load an already staged and validated batch; dimensions first, then facts."""
     star = warehouse.star
-    for spec in star.dimensions:
-        loaded = load_dimension(warehouse, staged, spec, fill_region=fill_region)
+    # The four dimension loads are independent (each reads the staging table and
+    # appends to its own table), so their jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=len(star.dimensions)) as pool:
+        loads = list(pool.map(
+            lambda spec: load_dimension(warehouse, staged, spec, fill_region=fill_region),
+            star.dimensions))
+    for spec, loaded in zip(star.dimensions, loads):
         report.dimensions[spec.table] = loaded
         report.metrics[ADDED_METRIC.get(spec.table, f"{spec.table}_added")] = loaded.added
     if stop_after_dimensions:
@@ -215,17 +222,36 @@ def feed_files(feed: DataFrame, file_col: str = "source_file") -> list[str]:
     return [r[0] for r in feed.select(file_col).distinct().orderBy(file_col).collect()]
 
 
+def stored_by_file(feed: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Write the feed under the checkpoint folder partitioned by file and read it back.
+
+    A filter on one file then reads only that file's folder instead of the
+    whole feed.  Rows are spread by file and block of lines before the write,
+    so a file holding most of the feed is written by many tasks.
+    """
+    spark = feed.sparkSession
+    path = scratch_dir(spark, "feed-by-file")
+    spread_by = [F.col(file_col)]
+    if LINE_NO in feed.columns:
+        spread_by.append(F.floor(F.col(LINE_NO) / F.lit(BUCKET_LINES)))
+    feed.repartition(*spread_by).write.partitionBy(file_col).parquet(path)
+    return spark.read.schema(feed.schema).parquet(path).select(*feed.columns)
+
+
 def load_files_in_order(warehouse: Warehouse, feed: DataFrame, files: Sequence[str] | None = None,
                         file_col: str = "source_file", **options) -> list[LoadReport]:
     """Load each file of a feed as its own batch, in ascending name order.
 
     Each batch sees the warehouse as the previous one left it, so repeats are
     merged within a file only and a grain stored by an earlier file is skipped.
+    The feed is first stored partitioned by file, so each batch reads only its
+    own rows.
     """
     names = list(files) if files is not None else feed_files(feed, file_col)
+    by_file = stored_by_file(feed, file_col) if names else feed
     reports = []
     for name in names:
-        reports.append(load_feed_batch(warehouse, feed.where(F.col(file_col) == F.lit(name)), **options))
+        reports.append(load_feed_batch(warehouse, by_file.where(F.col(file_col) == F.lit(name)), **options))
     return reports
 
 
