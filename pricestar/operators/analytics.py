@@ -163,6 +163,30 @@ def market_month_coverage(view: DataFrame) -> DataFrame:
                     "observations", "commodities"))
 
 
+def _month_index(c: Column) -> Column:
+    return F.year(c) * F.lit(12) + F.month(c)
+
+
+def stale_markets(view: DataFrame, gap_months: int = 3) -> DataFrame:
+    """Markets whose latest reported month trails the newest month of the view
+    by more than ``gap_months`` months: feeds that appear to have stopped.
+
+    The latest day per market is a partial-then-final aggregate, so a market
+    holding most rows is combined map-side.  The newest day of the whole view
+    is a global aggregate of exactly one row; only that row is broadcast to
+    the per-market rows.
+    """
+    per_market = (view.groupBy("admin1", "admin2", "market")
+                  .agg(F.max("date_value").alias("_last")))
+    newest = F.broadcast(view.agg(F.max("date_value").alias("_newest")))
+    behind = _month_index(F.col("_newest")) - _month_index(F.col("_last"))
+    return (per_market.join(newest, behind > F.lit(gap_months))
+            .select("admin1", "admin2", "market",
+                    F.trunc("_last", "month").alias("last_month"),
+                    F.trunc("_newest", "month").alias("newest_month"),
+                    behind.cast("int").alias("months_behind")))
+
+
 def approx_markets_per_commodity(view: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct markets per commodity name."""
     market = F.xxhash64("admin1", "admin2", "market")

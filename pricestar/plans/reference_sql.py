@@ -330,6 +330,19 @@ SELECT commodity_name, count(DISTINCT (admin1, admin2, market)) AS approx_market
 FROM view GROUP BY commodity_name"""
 
 
+STALE_MARKETS_SQL = f"""
+WITH {_VIEW.strip()},
+per_market AS (SELECT admin1, admin2, market, max(date_value) AS last_day FROM view GROUP BY ALL),
+newest AS (SELECT max(date_value) AS newest_day FROM view),
+gaps AS (
+  SELECT admin1, admin2, market, last_day, newest_day,
+         (year(newest_day) * 12 + month(newest_day)) - (year(last_day) * 12 + month(last_day)) AS behind
+  FROM per_market, newest)
+SELECT admin1, admin2, market, CAST(date_trunc('month', last_day) AS DATE) AS last_month,
+       CAST(date_trunc('month', newest_day) AS DATE) AS newest_month,
+       CAST(behind AS INTEGER) AS months_behind
+FROM gaps WHERE behind > 3"""
+
 def _new_members(keys: str, key_exprs: str, table: str, id_col: str, extra: str = "") -> str:
     """New dimension members numbered after the stored maximum in first-appearance order."""
     join = " AND ".join(f"s.{k.strip()} = m.{k.strip()}" for k in keys.split(","))
@@ -465,6 +478,7 @@ REFERENCE_SQL: dict[str, str] = {
     "commodity_price_yoy_change": COMMODITY_PRICE_YOY_CHANGE_SQL,
     "market_month_coverage": MARKET_MONTH_COVERAGE_SQL,
     "approx_markets_per_commodity": APPROX_MARKETS_PER_COMMODITY_SQL,
+    "stale_markets": STALE_MARKETS_SQL,
     "load_date_dimension": LOAD_DATE_DIMENSION_SQL,
     "load_location_dimension": LOAD_LOCATION_DIMENSION_SQL,
     "load_location_dimension_region_filled": LOAD_LOCATION_DIMENSION_REGION_FILLED_SQL,

@@ -53,3 +53,25 @@ def test_means_round_half_up(spark):
     assert row.avg_price_kes == Decimal("44.419938")
     assert row.avg_price_usd is None
     assert row.observations == 160
+
+
+def test_stale_markets_counts_calendar_months(spark):
+    import datetime as dt
+
+    from pricestar.operators import analytics
+
+    # Made-up view rows: a fresh market, one exactly three months behind (kept out),
+    # one four months behind across a year end, one with no market name, and repeats.
+    d = dt.date
+    rows = [("A", "X", "fresh", d(2024, 3, 31)),
+            ("A", "X", "fresh", d(2024, 3, 1)),
+            ("A", "X", "edge", d(2023, 12, 31)),
+            ("A", "Y", "late", d(2023, 11, 30)),
+            ("A", "Y", "late", d(2023, 11, 30)),
+            ("A", "Y", "late", d(2023, 6, 2)),
+            ("B", None, None, d(2023, 1, 15))]
+    view = spark.createDataFrame(rows, "admin1 string, admin2 string, market string, date_value date")
+    got = {(r.market, r.last_month, r.newest_month, r.months_behind)
+           for r in analytics.stale_markets(view, gap_months=3).collect()}
+    assert got == {("late", d(2023, 11, 1), d(2024, 3, 1), 4),
+                   (None, d(2023, 1, 1), d(2024, 3, 1), 14)}
