@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricestar.functions.units import kilograms_per_unit
 from pricestar.model import VIEW_COLUMNS
 
 
@@ -163,6 +164,22 @@ def market_month_coverage(view: DataFrame) -> DataFrame:
                     "observations", "commodities"))
 
 
+def unit_price_per_kg(view: DataFrame) -> DataFrame:
+    """Mean local price per commodity name and weight unit, and that mean per kilogram.
+
+    A commodity sold by the kilogram, the 50 KG bag and the 90 KG bag then
+    compares on one scale.  Units that are not weights are left out.  The
+    kilogram count is a function of the unit alone, so it is carried through
+    the grouping and applied once to each group's mean.
+    """
+    weighed = (view.withColumn("kg_per_unit", kilograms_per_unit(F.col("unit")))
+               .where(F.col("kg_per_unit").isNotNull()))
+    return (avg_price_by(weighed, ["commodity_name", "unit", "kg_per_unit"], observations=True)
+            .select("commodity_name", "unit", "kg_per_unit", "observations", "avg_price_kes",
+                    (F.col("avg_price_kes").cast("double") / F.col("kg_per_unit"))
+                    .alias("avg_price_kes_per_kg")))
+
+
 def _month_index(c: Column) -> Column:
     return F.year(c) * F.lit(12) + F.month(c)
 

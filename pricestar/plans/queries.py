@@ -204,6 +204,10 @@ def market_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.market_month_coverage(stored_view(spark, folder))
 
 
+def commodity_unit_price_per_kg(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.unit_price_per_kg(stored_view(spark, folder))
+
+
 def stale_markets(spark: SparkSession, folder: str) -> DataFrame:
     """Markets that reported nothing in the last three months of the stored view."""
     return analytics.stale_markets(stored_view(spark, folder), gap_months=3)

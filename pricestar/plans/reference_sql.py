@@ -343,6 +343,22 @@ SELECT admin1, admin2, market, CAST(date_trunc('month', last_day) AS DATE) AS la
        CAST(behind AS INTEGER) AS months_behind
 FROM gaps WHERE behind > 3"""
 
+COMMODITY_UNIT_PRICE_PER_KG_SQL = f"""
+WITH {_VIEW.strip()},
+weighed AS (
+  SELECT *, regexp_extract(upper(trim(unit)), '^([0-9]+(\\.[0-9]+)?)?\\s*(KG|G)$', 1) AS amount,
+            regexp_extract(upper(trim(unit)), '^([0-9]+(\\.[0-9]+)?)?\\s*(KG|G)$', 3) AS symbol
+  FROM view WHERE regexp_matches(upper(trim(unit)), '^([0-9]+(\\.[0-9]+)?)?\\s*(KG|G)$')),
+kg AS (
+  SELECT *, CASE WHEN amount = '' THEN 1.0 ELSE CAST(amount AS DOUBLE) END
+            / CASE WHEN symbol = 'KG' THEN 1.0 ELSE 1000.0 END AS kg_per_unit
+  FROM weighed),
+means AS (
+  SELECT commodity_name, unit, kg_per_unit, count(*) AS observations,
+         CAST(sum(price_kes) / CAST(count(price_kes) AS DECIMAL(20,0)) AS DECIMAL(14,6)) AS avg_price_kes
+  FROM kg GROUP BY ALL)
+SELECT *, CAST(avg_price_kes AS DOUBLE) / kg_per_unit AS avg_price_kes_per_kg FROM means"""
+
 def _new_members(keys: str, key_exprs: str, table: str, id_col: str, extra: str = "") -> str:
     """New dimension members numbered after the stored maximum in first-appearance order."""
     join = " AND ".join(f"s.{k.strip()} = m.{k.strip()}" for k in keys.split(","))
@@ -479,6 +495,7 @@ REFERENCE_SQL: dict[str, str] = {
     "market_month_coverage": MARKET_MONTH_COVERAGE_SQL,
     "approx_markets_per_commodity": APPROX_MARKETS_PER_COMMODITY_SQL,
     "stale_markets": STALE_MARKETS_SQL,
+    "commodity_unit_price_per_kg": COMMODITY_UNIT_PRICE_PER_KG_SQL,
     "load_date_dimension": LOAD_DATE_DIMENSION_SQL,
     "load_location_dimension": LOAD_LOCATION_DIMENSION_SQL,
     "load_location_dimension_region_filled": LOAD_LOCATION_DIMENSION_REGION_FILLED_SQL,
