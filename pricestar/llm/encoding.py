@@ -27,6 +27,8 @@ SPACE_RUN = r"([ \t\n\r]+)"
 UNCUT = r"[\x00\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 PROBE = "It's  a b\n\n  cd'll\t12 345 é!? \n x--y   z\r\n<s> ÀÉ ..  "
 PIECES_AT_ONCE = 20_000
+#: Pieces whose ids an encoder remembers, about 100 MB; later ones are encoded once per slice.
+MOST_KNOWN = 600_000
 
 
 class Encoder:
@@ -51,6 +53,8 @@ class Encoder:
                 e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             self.size = tokenizer.get_vocab_size()
             self.byte_ids = np.zeros(self.size, bool)
+        self.known: dict[str, int] = {}
+        self.known_ids = self._ids(pa.array([], pa.string()))
         whole = self._ids(pa.array([PROBE]))
         self.cuts = self._cut_ids(pa.array([PROBE])).equals(whole)
 
@@ -72,7 +76,16 @@ class Encoder:
     def _cut_ids(self, texts: pa.Array) -> pa.ListArray:
         pieces = pc.split_pattern(pc.replace_substring_regex(texts, SPACE_RUN, CUT + r"\1"), CUT)
         codes = pieces.flatten().dictionary_encode()
-        ids = self._ids(codes.dictionary).take(codes.indices)
+        distinct = codes.dictionary.to_pylist()
+        at = np.fromiter((self.known.get(piece, -1) for piece in distinct), np.int64, len(distinct))
+        new = np.flatnonzero(at < 0)
+        at[new] = len(self.known) + np.arange(len(new))
+        all_ids = pa.concat_arrays([self.known_ids, self._ids(codes.dictionary.take(pa.array(new)))])
+        room = min(MOST_KNOWN - len(self.known), len(new))
+        if room:
+            self.known.update((distinct[i], int(at[i])) for i in new[:room])
+            self.known_ids = pa.concat_arrays([all_ids.slice(0, len(self.known))])
+        ids = all_ids.take(pa.array(at[codes.indices.to_numpy()]))
         ends = ids.offsets.to_numpy()[pieces.offsets.to_numpy()]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.values)
 
