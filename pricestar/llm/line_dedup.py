@@ -24,7 +24,7 @@ SKETCH_ERROR = 6 * 1.04 / 2 ** (SKETCH_LOG_K / 2)
 
 def line_key(line: Column) -> Column:
     """A hash of the line without outer white space; null for a blank line."""
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
+    trimmed = F.trim(line, F.lit(" \t\r\x0b\x0c\xa0"))
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
