@@ -90,9 +90,14 @@ def complete_rows(feed: DataFrame) -> DataFrame:
     return drop_tag_lines(feed).where(~any_missing(feed_fields(feed)))
 
 
+# Decimal text, with an exponent or padding if need be, or an infinity.  A cast alone would also
+# take Java's number suffixes and hexadecimal floats.
+NUMBER_TEXT = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?))\s*\z"
+
+
 def parse_price(c: str) -> Column:
-    """A price field as a double; text that is no number fails the query."""
-    value = F.col(c).try_cast("double")
+    """A price field as a double; text that is no decimal number fails the query."""
+    value = F.when(F.col(c).rlike(NUMBER_TEXT), F.col(c).try_cast("double"))
     return F.when(value.isNotNull(), value).otherwise(
         F.raise_error(F.concat(F.lit(f"{c} is not a number: "), F.col(c)))
     ).cast("double")

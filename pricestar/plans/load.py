@@ -20,7 +20,7 @@ only facts remain to be appended.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -31,13 +31,14 @@ from pricestar.config import scratch_dir
 from pricestar.functions.dates import parse_day
 from pricestar.functions.prices import storable
 from pricestar.model import (
-    FOOD_PRICE_STAR, LINE_NO, PRICE_KES_TYPE, PRICE_USD_TYPE, REQUIRED_COLUMNS, StarSpec,
+    FOOD_PRICE_STAR, LINE_NO, PRICE_KES_TYPE, PRICE_USD_TYPE, REQUIRED_COLUMNS, SOURCE_FILE,
+    StarSpec,
 )
 from pricestar.operators.dimensions import DimensionLoad, load_dimension, max_id
-from pricestar.operators.facts import fact_metrics, flag_facts, lookup_keys, number_facts
-from pricestar.operators.keys import BUCKET_LINES
+from pricestar.operators.facts import fact_metrics, flag_facts, grain_order, lookup_keys, number_facts
+from pricestar.operators.keys import BUCKET_LINES, assign_sequential_ids
 from pricestar.operators.staging import (
-    any_missing, clean_fields, deduplicate, drop_tag_lines, feed_fields, spread, strip_column_names,
+    TAG_LINE, any_missing, clean_fields, deduplicate, drop_tag_lines, feed_fields, spread, strip_column_names,
     strip_names, with_arrival_order,
 )
 from pricestar.sources.warehouse import Warehouse
@@ -255,3 +256,49 @@ def load_files_in_order(warehouse: Warehouse, feed: DataFrame, files: Sequence[s
     return reports
 
 
+
+
+def first_invalid_file(staged: DataFrame) -> str | None:
+    """The first file by name with an unreadable date or an unstorable price."""
+    bad_price = storable("price", PRICE_KES_TYPE).isNull() | storable("usdprice", PRICE_USD_TYPE).isNull()
+    return staged.where(parse_day("date").isNull() | bad_price).agg(F.min(SOURCE_FILE)).first()[0]
+
+
+def load_files_together(warehouse: Warehouse, feed: DataFrame, after_file: Callable[[str, int, int], None], *,
+                        check_stored: bool = True, fill_region: bool = False) -> None:
+    """Load the files of a feed in name order, with one pass over the feed for all of them.
+
+    The warehouse ends as :func:`load_files_in_order` leaves it.  Repeats are merged within
+    each file, and a grain that isn't stored belongs to the first file that carries it, so staging,
+    dimension loads and key lookups are done once.  Only the fact append is made file by file.
+    ``after_file`` is called after each with its name, rows read and facts added; a load
+    that stops in between goes on with the files that are left.  A file that must not be
+    loaded stops the load after the files before it.
+    """
+    require_columns(feed.columns)
+    star, located = warehouse.star, strip_column_names(feed)
+    fields = feed_fields(located)
+    read = drop_tag_lines(located)
+    rows_read = {r[0]: r[1] for r in located.groupBy(SOURCE_FILE).agg(F.count_if(F.col(LINE_NO) != TAG_LINE)).collect()}
+    cleaned = clean_fields(read.where(~any_missing(fields)))
+    staged = materialize(cleaned.groupBy(SOURCE_FILE, *fields).agg(F.min(LINE_NO).alias(LINE_NO)), "staging")
+    invalid = first_invalid_file(staged)
+    good = staged.where(F.col(SOURCE_FILE) < F.lit(invalid)) if invalid is not None else staged
+    load_staged(warehouse, LoadReport(), good, fill_region=fill_region, stop_after_dimensions=True)
+
+    dims = {spec.table: warehouse.read(spec.table) for spec in star.dimensions}
+    stored, ids = warehouse.read(star.fact_table), list(star.foreign_keys)
+    new = flag_facts(lookup_keys(good, dims, star), stored, check_stored, star).where(~F.col("_orphan") & ~F.col("_stored"))
+    if check_stored:
+        new = materialize(new, "new-facts")
+        first = new.groupBy(*ids).agg(F.min(SOURCE_FILE).alias("_first_file"))
+        new = new.join(first, ids).where(F.col(SOURCE_FILE) == F.col("_first_file"))
+    numbered = materialize(assign_sequential_ids(new, star.fact_key, grain_order(star), max_id(stored, star.fact_key)),
+                           "numbered-facts")
+    added = {r[0]: r[1] for r in numbered.groupBy(SOURCE_FILE).agg(F.count("*")).collect()}
+    for name in sorted(rows_read):
+        if invalid is not None and name >= invalid:
+            validate_staged(staged.where(F.col(SOURCE_FILE) == F.lit(name)))
+        if name in added:
+            warehouse.append(star.fact_table, numbered.where(F.col(SOURCE_FILE) == F.lit(name)))
+        after_file(name, rows_read[name], added.get(name, 0))

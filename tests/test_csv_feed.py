@@ -7,6 +7,7 @@ import io
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pricestar.model import FEED_COLUMNS, MISSING_TOKENS
 from pricestar.plans import queries
@@ -131,3 +132,45 @@ def test_round_trip_through_csv_files(spark, sf_small, scratch):
     assert from_files.count() == direct.count()
     assert from_files.exceptAll(direct).count() == 0
     assert direct.exceptAll(from_files).count() == 0
+
+
+def test_lines_survive_another_split_of_the_files(spark, tmp_path):
+    # Made-up lines; the session cuts files differently between building and reading the frame.
+    n = 30_000
+    (tmp_path / "big.csv").write_text("".join(f"line {i}\n" for i in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+        lines = csv_feed.read_feed_lines(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "37000")
+        assert lines.where("text = concat('line ', line_no)").count() == n
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_quoted_fields_long_and_with_a_tail(spark):
+    # Made-up records: a very long quoted field, and text after a closing quote.
+    long = "x" * 100_000
+    rows = [(f'a,"{long}","""b""",',), ('"ab"cd,"e,f"',)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(csv_feed.split_record(F.col("t"))).collect()]
+    assert got == [["a", long, '"b"', ""], ['"ab"cd', "e,f"]]
+
+
+def test_file_without_a_header_fails(spark):
+    lines = spark.createDataFrame([("made_up.csv", 3, "a,b")], "file_name string, line_no long, text string")
+    with pytest.raises(Exception, match="no header line: made_up.csv"):
+        csv_feed.scan_feed_lines(lines).collect()
+
+
+def test_prices_and_dates_must_be_plain(spark):
+    from pricestar.functions.dates import is_valid_date
+    from pricestar.operators.staging import parse_price
+
+    # Made-up values that a plain cast or a looser pattern would accept.
+    for text in ("10d", "12F", "0x1p3"):
+        with pytest.raises(Exception, match="is not a number"):
+            spark.createDataFrame([(text,)], "price string").select(parse_price("price")).collect()
+    good = spark.createDataFrame([("10",), ("1.5e2",), (".5",), ("-3.",)], "price string").select(parse_price("price")).collect()
+    assert [r[0] for r in good] == [10, 150, 0.5, -3]
+    dates = spark.createDataFrame([("2020-01-15\n",), ("2020-01-15",)], "d string").select(is_valid_date("d")).collect()
+    assert [r[0] for r in dates] == [False, True]
