@@ -15,11 +15,11 @@ WEIGHT_UNIT = r"^([0-9]+(\.[0-9]+)?)?\s*(KG|G)$"
 
 
 def kilograms_per_unit(unit: Column) -> Column:
-    """Kilograms in one unit as a double; null for a unit that is not a weight."""
+    """Kilograms in one unit as a double; null for a unit that is no weight, or a weight of nothing."""
     text = F.upper(F.trim(unit))
     amount = F.regexp_extract(text, WEIGHT_UNIT, 1)
     symbol = F.regexp_extract(text, WEIGHT_UNIT, 3)
-    count = F.when(amount == "", F.lit(1.0)).otherwise(amount.cast("double"))
+    count = F.when(amount == "", F.lit(1.0)).otherwise(F.nullif(amount.cast("double"), F.lit(0.0)))
     return (F.when(~text.rlike(WEIGHT_UNIT), F.lit(None).cast("double"))
             .when(symbol == "KG", count)
             .otherwise(count / F.lit(1000.0)))

@@ -134,9 +134,9 @@ def commodity_price_yoy_change(view: DataFrame) -> DataFrame:
     keys = ["commodity_name", "unit", "market_type"]
     monthly = (with_month(view).groupBy(*keys, "year", "month")
                .agg(F.sum("price_kes").alias("_sum"), F.count(F.lit(1)).alias("_n")))
-    prev = monthly.select(*keys, (F.col("year") + 1).alias("year"), "month",
-                          F.col("_sum").alias("_psum"), F.col("_n").alias("_pn"))
-    both = monthly.join(prev, [*keys, "year", "month"], "inner")
+    earlier = Window.partitionBy(*keys, "month").orderBy("year")
+    both = monthly.select("*", *[F.lag(c).over(earlier).alias(name) for c, name in (
+        ("year", "_pyear"), ("_sum", "_psum"), ("_n", "_pn"))]).where(F.col("_pyear") == F.col("year") - 1)
     num = F.col("_sum") * F.col("_pn") - F.col("_psum") * F.col("_n")
     den = F.col("_psum") * F.col("_n")
     return both.select(
@@ -190,12 +190,11 @@ def stale_markets(view: DataFrame, gap_months: int = 3) -> DataFrame:
 
     The latest day per market is a partial-then-final aggregate, so a market
     holding most rows is combined map-side.  The newest day of the whole view
-    is a global aggregate of exactly one row; only that row is broadcast to
-    the per-market rows.
+    comes from those per-market rows and is one row, broadcast to them.
     """
     per_market = (view.groupBy("admin1", "admin2", "market")
                   .agg(F.max("date_value").alias("_last")))
-    newest = F.broadcast(view.agg(F.max("date_value").alias("_newest")))
+    newest = F.broadcast(per_market.agg(F.max("_last").alias("_newest")))
     behind = _month_index(F.col("_newest")) - _month_index(F.col("_last"))
     return (per_market.join(newest, behind > F.lit(gap_months))
             .select("admin1", "admin2", "market",

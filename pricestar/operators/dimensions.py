@@ -66,12 +66,6 @@ def number_members(new: DataFrame, spec: DimensionSpec, start: int,
         for f in spec.schema.fields])
 
 
-def max_id(stored: DataFrame, id_col: str) -> int:
-    """The largest stored id, 0 for an empty table."""
-    value = stored.agg(F.max(id_col)).first()[0]
-    return int(value) if value is not None else 0
-
-
 @dataclass
 class DimensionLoad:
     """Outcome of one dimension load."""
@@ -82,14 +76,6 @@ class DimensionLoad:
     rows: DataFrame
 
 
-def plan_dimension_load(staged: DataFrame, stored: DataFrame, spec: DimensionSpec,
-                        fill_region: bool = False) -> tuple[DataFrame, int]:
-    """The rows a load would append, and the id they are numbered after."""
-    start = max_id(stored, spec.surrogate_key)
-    new = new_members(members(staged, spec), stored, spec)
-    return number_members(new, spec, start, fill_region), start
-
-
 def load_dimension(warehouse, staged: DataFrame, spec: DimensionSpec,
                    fill_region: bool = False) -> DimensionLoad:
     """Append the batch's new members of one dimension and return them.
@@ -98,14 +84,12 @@ def load_dimension(warehouse, staged: DataFrame, spec: DimensionSpec,
     so they stay correct after the append.  A batch without new members is
     found by one small job and writes nothing.
     """
-    stored = warehouse.read(spec.table)
-    if new_members(members(staged, spec), stored, spec).limit(1).count() == 0:
-        start = max_id(stored, spec.surrogate_key)
+    stored, start = warehouse.read(spec.table), warehouse.last_id(spec.table)
+    new = new_members(members(staged, spec), stored, spec)
+    if new.limit(1).count() == 0:
         return DimensionLoad(spec, start, 0, stored.where(F.lit(False)))
-    rows, start = plan_dimension_load(staged, stored, spec, fill_region)
-    rows = rows.checkpoint(eager=True)
+    rows = number_members(new, spec, start, fill_region).checkpoint(eager=True)
     added = rows.count()
-    if added:
-        warehouse.append(spec.table, rows)
+    warehouse.append(spec.table, rows, start + added)
     appended = warehouse.read(spec.table).where(F.col(spec.surrogate_key) > F.lit(start))
     return DimensionLoad(spec, start, added, appended)

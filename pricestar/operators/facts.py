@@ -12,8 +12,6 @@ are all appended.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from pricestar.functions.prices import to_price_kes, to_price_usd
 from pricestar.model import FOOD_PRICE_STAR, LINE_NO, SOURCE_FILE, StarSpec
 from pricestar.operators.dimensions import member_columns
 from pricestar.operators.keys import assign_sequential_ids
+from pricestar.sources.warehouse import DATE_BLOCK_IDS
 
 
 def with_member_keys(staged: DataFrame, star: StarSpec = FOOD_PRICE_STAR) -> DataFrame:
@@ -53,23 +52,6 @@ def lookup_keys(staged: DataFrame, dimensions: dict[str, DataFrame],
     return rows
 
 
-def key_lookup_flags(staged: DataFrame, dimensions: dict[str, DataFrame],
-                     star: StarSpec = FOOD_PRICE_STAR) -> DataFrame:
-    """Staged rows with, per dimension, how many stored members carry their key.
-
-    Counting matches instead of joining members keeps one row per staged row,
-    so fan-out can be reported without producing it.
-    """
-    rows = with_member_keys(staged, star)
-    for spec in star.dimensions:
-        keys = list(spec.natural_key)
-        counts = (dimensions[spec.table].groupBy(*keys)
-                  .agg(F.count(F.lit(1)).alias(f"_matches_{spec.label}")))
-        rows = (rows.join(counts, keys, "left")
-                .withColumn(f"_matches_{spec.label}", F.coalesce(f"_matches_{spec.label}", F.lit(0))))
-    return rows
-
-
 def grain_order(star: StarSpec = FOOD_PRICE_STAR) -> list[Column]:
     """Fact numbering order: first appearance of the staged row, then location and the other ids."""
     ids = list(star.foreign_keys)
@@ -87,7 +69,7 @@ def flag_facts(looked_up: DataFrame, stored_facts: DataFrame, check_stored: bool
                star: StarSpec = FOOD_PRICE_STAR) -> DataFrame:
     """Resolved facts with ``_orphan`` and ``_stored`` flags and their order columns.
 
-    The stored fact table is first cut to the batch's days (a broadcast semi join
+    ``stored_facts`` may be any part of the fact table that holds the batch's days.  It is first cut to those days (a broadcast semi join
     on a set bounded by the calendar), then reduced to its distinct grains, so
     history outside the batch never reaches the shuffle.
     """
@@ -114,18 +96,6 @@ def number_facts(new_facts: DataFrame, start: int, star: StarSpec = FOOD_PRICE_S
     return numbered.select(*[F.col(f.name).cast(f.dataType) for f in star.fact_schema.fields])
 
 
-@dataclass
-class FactLoad:
-    """Outcome of one fact load."""
-
-    resolved: int
-    orphaned: int
-    already_stored: int
-    added: int
-    start: int
-    rows: DataFrame
-
-
 def fact_metrics(flagged: DataFrame) -> dict[str, int]:
     """Counts of resolved, orphaned, already stored and new facts, in one pass."""
     row = flagged.agg(
@@ -138,6 +108,8 @@ def fact_metrics(flagged: DataFrame) -> dict[str, int]:
             "added": resolved - orphaned - stored}
 
 
-def day_keys(staged: DataFrame) -> DataFrame:
-    """The days of a batch, failing on an unreadable date."""
-    return staged.select(day_of("date").alias("date_value")).distinct()
+def date_blocks(staged: DataFrame, dim_date: DataFrame) -> list[int]:
+    """The blocks of date ids that a batch touches; the calendar bounds how many there are."""
+    days = staged.select(day_of("date").alias("date_value")).distinct()
+    block = F.floor(F.col("date_id") / DATE_BLOCK_IDS)
+    return [r[0] for r in days.join(dim_date, "date_value").select(block).distinct().collect()]

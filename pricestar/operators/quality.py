@@ -208,7 +208,9 @@ def grain_price_conflicts(staged: DataFrame) -> DataFrame:
 def ignored_price_revisions(staged: DataFrame, view: DataFrame) -> DataFrame:
     """Batch prices of already stored grains that differ from every stored price."""
     batch = staged_grains(staged).distinct()
-    stored = (view.select(*GRAIN_COLUMNS, "price_kes").distinct()
+    # The calendar bounds the days, so they can be broadcast to cut the stored history first.
+    days = F.broadcast(batch.select("date_value").distinct())
+    stored = (view.join(days, "date_value", "left_semi").select(*GRAIN_COLUMNS, "price_kes").distinct()
               .groupBy(*GRAIN_COLUMNS)
               .agg(F.array_sort(F.collect_list("price_kes")).alias("stored_price_kes")))
     return (batch.join(stored, list(GRAIN_COLUMNS), "inner")

@@ -158,13 +158,16 @@ def incomplete_rows(feed: DataFrame) -> DataFrame:
 def duplicate_rows(feed: DataFrame) -> DataFrame:
     """Cleaned rows that deduplication removes, each with the row kept in its place.
 
-    The kept row of each group is found by an aggregate (no skew: repeats are
+    The kept row of each repeated group is found by an aggregate (no skew: repeats are
     combined map-side), then joined back on the feed fields.
     """
     cleaned = cleaned_rows(feed)
     fields = feed_fields(cleaned)
-    kept = deduplicate(cleaned).select(
-        *fields, F.col(SOURCE_FILE).alias("kept_source_file"), F.col(LINE_NO).alias("kept_line_no"))
+    kept = (cleaned.groupBy(*fields)
+            .agg(F.min(F.struct(SOURCE_FILE, LINE_NO)).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > 1)
+            .select(*fields, F.col("_first." + SOURCE_FILE).alias("kept_source_file"),
+                    F.col("_first." + LINE_NO).alias("kept_line_no")))
     return (cleaned.join(kept, fields, "inner")
             .where((F.col(SOURCE_FILE) != F.col("kept_source_file"))
                    | (F.col(LINE_NO) != F.col("kept_line_no")))

@@ -37,7 +37,7 @@ from pricestar.functions.prices import storable
 from pricestar.model import (
     DATE_DIM, LINE_NO, PRICE_KES_TYPE, PRICE_USD_TYPE, SOURCE_FILE,
 )
-from pricestar.operators.dimensions import load_dimension, max_id, number_members
+from pricestar.operators.dimensions import load_dimension, number_members
 from pricestar.operators.facts import lookup_keys
 from pricestar.operators.keys import assign_sequential_ids
 from pricestar.plans.load import (
@@ -89,7 +89,7 @@ def load_dates(warehouse: Warehouse, staged: DataFrame) -> tuple[int, bool]:
         return 0, False
     if stamps != days:
         return 0, True
-    warehouse.append(DATE_DIM.table, number_members(new, DATE_DIM, max_id(stored, DATE_DIM.surrogate_key)))
+    warehouse.append(DATE_DIM.table, number_members(new, DATE_DIM, warehouse.last_id(DATE_DIM.table)))
     return days, False
 
 
@@ -128,7 +128,7 @@ def mark_stored(facts: DataFrame, stored_facts: DataFrame, ids: list[str]) -> Da
 def append_facts(warehouse: Warehouse, rows: DataFrame) -> int:
     """Number rows after the stored maximum in order of first appearance and append them."""
     star = warehouse.star
-    start = max_id(warehouse.read(star.fact_table), star.fact_key)
+    start = warehouse.last_id(star.fact_table)
     order = [F.col(SOURCE_FILE), F.col(LINE_NO), *[F.col(c) for c in star.foreign_keys]]
     numbered = assign_sequential_ids(rows, star.fact_key, order, start)
     warehouse.append(star.fact_table,

@@ -13,9 +13,8 @@ Order of work, each step a Spark job over the previous step's stored output:
    already stored grains, write the flagged facts to the checkpoint folder,
    count them, number the new ones and append them.
 
-Dimensions are written before facts, so a run that stops between the two is
-completed by running the same batch again: its members are then stored, and
-only facts remain to be appended.
+Each append is seen whole or not at all, and dimensions are written before facts.  So a
+run that stops anywhere is completed by running the same batch again.
 """
 
 from __future__ import annotations
@@ -34,8 +33,8 @@ from pricestar.model import (
     FOOD_PRICE_STAR, LINE_NO, PRICE_KES_TYPE, PRICE_USD_TYPE, REQUIRED_COLUMNS, SOURCE_FILE,
     StarSpec,
 )
-from pricestar.operators.dimensions import DimensionLoad, load_dimension, max_id
-from pricestar.operators.facts import fact_metrics, flag_facts, grain_order, lookup_keys, number_facts
+from pricestar.operators.dimensions import DimensionLoad, load_dimension
+from pricestar.operators.facts import date_blocks, fact_metrics, flag_facts, grain_order, lookup_keys, number_facts
 from pricestar.operators.keys import BUCKET_LINES, assign_sequential_ids
 from pricestar.operators.staging import (
     TAG_LINE, any_missing, clean_fields, deduplicate, drop_tag_lines, feed_fields, spread, strip_column_names,
@@ -154,14 +153,14 @@ def load_staged(warehouse: Warehouse, report: LoadReport, staged: DataFrame, *,
     if stop_after_dimensions:
         return report
     dims = {spec.table: warehouse.read(spec.table) for spec in star.dimensions}
-    stored = warehouse.read(star.fact_table)
+    stored = warehouse.facts_in_blocks(date_blocks(staged, dims["dim_date"]))
     flagged = materialize(flag_facts(lookup_keys(staged, dims, star), stored, check_stored, star),
                           "flagged-facts")
     counts = fact_metrics(flagged)
-    start = max_id(stored, star.fact_key)
+    start = warehouse.last_id(star.fact_table)
     if counts["added"]:
         new = flagged.where(~F.col("_orphan") & ~F.col("_stored"))
-        warehouse.append(star.fact_table, number_facts(new, start, star))
+        warehouse.append(star.fact_table, number_facts(new, start, star), start + counts["added"])
     report.metrics.update({
         "facts_resolved": counts["resolved"], "facts_orphaned": counts["orphaned"],
         "facts_already_stored": counts["already_stored"], "facts_added": counts["added"]})
@@ -256,8 +255,6 @@ def load_files_in_order(warehouse: Warehouse, feed: DataFrame, files: Sequence[s
     return reports
 
 
-
-
 def first_invalid_file(staged: DataFrame) -> str | None:
     """The first file by name with an unreadable date or an unstorable price."""
     bad_price = storable("price", PRICE_KES_TYPE).isNull() | storable("usdprice", PRICE_USD_TYPE).isNull()
@@ -287,18 +284,20 @@ def load_files_together(warehouse: Warehouse, feed: DataFrame, after_file: Calla
     load_staged(warehouse, LoadReport(), good, fill_region=fill_region, stop_after_dimensions=True)
 
     dims = {spec.table: warehouse.read(spec.table) for spec in star.dimensions}
-    stored, ids = warehouse.read(star.fact_table), list(star.foreign_keys)
+    stored = warehouse.facts_in_blocks(date_blocks(good, dims["dim_date"]))
+    ids, last_id = list(star.foreign_keys), warehouse.last_id(star.fact_table)
     new = flag_facts(lookup_keys(good, dims, star), stored, check_stored, star).where(~F.col("_orphan") & ~F.col("_stored"))
     if check_stored:
         new = materialize(new, "new-facts")
         first = new.groupBy(*ids).agg(F.min(SOURCE_FILE).alias("_first_file"))
         new = new.join(first, ids).where(F.col(SOURCE_FILE) == F.col("_first_file"))
-    numbered = materialize(assign_sequential_ids(new, star.fact_key, grain_order(star), max_id(stored, star.fact_key)),
+    numbered = materialize(assign_sequential_ids(new, star.fact_key, grain_order(star), last_id),
                            "numbered-facts")
     added = {r[0]: r[1] for r in numbered.groupBy(SOURCE_FILE).agg(F.count("*")).collect()}
     for name in sorted(rows_read):
         if invalid is not None and name >= invalid:
             validate_staged(staged.where(F.col(SOURCE_FILE) == F.lit(name)))
         if name in added:
-            warehouse.append(star.fact_table, numbered.where(F.col(SOURCE_FILE) == F.lit(name)))
+            last_id += added[name]
+            warehouse.append(star.fact_table, numbered.where(F.col(SOURCE_FILE) == F.lit(name)), last_id)
         after_file(name, rows_read[name], added.get(name, 0))

@@ -140,7 +140,7 @@ def ignored_price_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_batch_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.approx_distinct_batch_keys(staged_feed(spark, folder))
+    return quality.approx_distinct_batch_keys(staging.cleaned_rows(price_reports(spark, folder)))
 
 
 # --- Checks of the stored warehouse ------------------------------------------------------
@@ -227,7 +227,7 @@ def materialize_star_view(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Loads -------------------------------------------------------------------------------
 
-def _stage_and_validate(spark: SparkSession, folder: str) -> tuple[ParquetWarehouse, DataFrame]:
+def _stage_over_warehouse(spark: SparkSession, folder: str) -> tuple[ParquetWarehouse, DataFrame]:
     wh = warehouse_over(spark, folder)
     feed = price_reports(spark, folder)
     load.require_columns(feed.columns)
@@ -239,7 +239,7 @@ def _load_one_dimension(spark: SparkSession, folder: str, table_name: str,
                         fill_region: bool = False) -> DataFrame:
     from pricestar.operators.dimensions import load_dimension
 
-    wh, staged = _stage_and_validate(spark, folder)
+    wh, staged = _stage_over_warehouse(spark, folder)
     spec = next(d for d in FOOD_PRICE_STAR.dimensions if d.table == table_name)
     return load_dimension(wh, staged, spec, fill_region=fill_region).rows
 
@@ -319,7 +319,7 @@ def replay_feed_files_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """Facts appended by loading the feed file by file in name order, in view form."""
     wh = warehouse_over(spark, folder)
     feed = price_reports(spark, folder)
-    start = load.max_id(wh.read(FOOD_PRICE_STAR.fact_table), FOOD_PRICE_STAR.fact_key)
+    start = wh.last_id(FOOD_PRICE_STAR.fact_table)
     load.load_files_in_order(wh, feed)
     return appended_view(wh, start)
 
@@ -362,7 +362,7 @@ def stream_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     from pricestar.streaming import feed_stream
 
     wh = warehouse_over(spark, folder)
-    start = load.max_id(wh.read(FOOD_PRICE_STAR.fact_table), FOOD_PRICE_STAR.fact_key)
+    start = wh.last_id(FOOD_PRICE_STAR.fact_table)
     stream = feed_stream.read_feed_stream(spark, f"{folder.rstrip('/')}/price_reports.parquet")
     query = feed_stream.load_feed_stream(stream, wh, scratch_dir(spark, "feed-stream-checkpoint"),
                                          scratch_dir(spark, "feed-stream-progress"))

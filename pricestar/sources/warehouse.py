@@ -11,17 +11,30 @@ Three back ends share one small interface (``read``, ``append``, ``overwrite``,
 * :class:`JdbcWarehouse` uses a relational database through Spark's JDBC
   reader and writer.
 
+In Parquet folders and databases an append is seen whole or not at all, so a load
+that was cut off can simply be run again.  Catalog tables stored as Parquet lack that
+guarantee: a cut-off append may leave some of its files.
+
 Every read passes the declared schema, so no inference runs and column pruning
 and filter pushdown reach the scan.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricestar.model import FOOD_PRICE_STAR, StarSpec
+from pricestar.model import DATE_DIM, FOOD_PRICE_STAR, StarSpec
+
+#: Facts are stored and looked up by blocks of this many consecutive date ids.
+DATE_BLOCK_IDS = 32
+DATE_BLOCK = "date_block"
+DATE_ID = DATE_DIM.surrogate_key
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -30,8 +43,6 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     Columns the batch does not carry are written as nulls, as an INSERT that
     omits them would store their default.
     """
-    from pyspark.sql import functions as F
-
     cols = []
     for f in schema.fields:
         if f.name in df.columns:
@@ -48,19 +59,31 @@ class Warehouse:
         self.spark = spark
         self.star = star
         self.schemas = star.schemas()
+        self.keys = {d.table: d.surrogate_key for d in star.dimensions} | {star.fact_table: star.fact_key}
 
     def read(self, table: str) -> DataFrame:
         raise NotImplementedError
 
-    def _write(self, table: str, df: DataFrame, mode: str) -> None:
+    def _write(self, table: str, df: DataFrame, mode: str, last_id: int | None = None) -> None:
         raise NotImplementedError
 
     def exists(self, table: str) -> bool:
         raise NotImplementedError
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append rows by column name; missing columns are stored as null."""
-        self._write(table, conform(df, self.schemas[table]), "append")
+    def last_id(self, table: str) -> int:
+        """The largest surrogate key of a table, 0 when it is empty."""
+        return self.read(table).agg(F.max(self.keys[table])).first()[0] or 0
+
+    def facts_in_blocks(self, blocks: Sequence[int]) -> DataFrame:
+        """The facts whose date ids may lie in the given blocks; the rest isn't read where storage allows."""
+        return date_range(self.read(self.star.fact_table), blocks)
+
+    def append(self, table: str, df: DataFrame, last_id: int | None = None) -> None:
+        """Append rows by column name; missing columns are stored as null.
+
+        ``last_id`` is the largest surrogate key among the rows, if the caller knows it.
+        """
+        self._write(table, conform(df, self.schemas[table]), "append", last_id)
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a table's rows.
@@ -74,15 +97,34 @@ class Warehouse:
         """Create empty tables that do not exist yet."""
         for table in tables or list(self.schemas):
             if not self.exists(table):
-                empty = self.spark.createDataFrame([], self.schemas[table])
-                self._write(table, empty, "append")
+                self._write(table, self.spark.createDataFrame([], self.schemas[table]), "append", 0)
+
+
+def date_range(facts: DataFrame, blocks: Sequence[int]) -> DataFrame:
+    """Facts from the first to the last of the blocks, as a range that scans can skip row groups by."""
+    if not blocks:
+        return facts.where(F.lit(False))
+    return facts.where(F.col(DATE_ID).between(min(blocks) * DATE_BLOCK_IDS, (max(blocks) + 1) * DATE_BLOCK_IDS - 1))
+
+
+class StoredLoad(NamedTuple):
+    """One finished write to a Parquet table, as its folder name tells it."""
+
+    folder: str
+    number: int
+    replaces: bool
+    last_id: int | None
 
 
 class ParquetWarehouse(Warehouse):
     """Tables as Parquet folders under ``root``, optionally over read-only base folders.
 
-    ``new=True`` states that ``root`` was just chosen and holds nothing yet, so
-    existing tables are not looked for.
+    Every write gets a folder of its own, ``load=<number>-<add or all>-<last id>-<random>``.
+    It counts from the moment Spark marks it as finished, so readers never see half
+    a load, and what a cut-off load left behind is ignored for good.  An ``all`` folder
+    replaces everything before it, the base included.  Facts are also split by blocks
+    of date ids, and a load reads only the blocks that its batch touches.  ``new=True``
+    states that ``root`` was just chosen and holds nothing yet.
     """
 
     def __init__(self, spark: SparkSession, root: str, star: StarSpec = FOOD_PRICE_STAR,
@@ -90,42 +132,91 @@ class ParquetWarehouse(Warehouse):
         super().__init__(spark, star)
         self.root = root.rstrip("/")
         self.base = dict(base or {})
-        self._own = set() if new else {t for t in self.schemas if self._readable(self.path(t))}
+        self._base_last_id: dict[str, int] = {}
+        self._finished: dict[str, set[str]] = {t: set() for t in self.schemas}
+        if not new:
+            for table in self.schemas:
+                self._loads(table)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _readable(self, path: str) -> bool:
-        try:
-            self.spark.read.format("parquet").load(path).schema
-            return True
-        except AnalysisException:
-            return False
+    def _loads(self, table: str) -> list[StoredLoad]:
+        """The finished loads that make up a table, oldest first."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        finished = self._finished[table]
+        for status in fs.listStatus(folder) if fs.exists(folder) else []:
+            name = status.getPath().getName()
+            if name.startswith("load=") and name not in finished:
+                if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    finished.add(name)
+        loads = []
+        for name in finished:
+            number, kind, last_id, _ = name.removeprefix("load=").split("-")
+            loads.append(StoredLoad(name, int(number), kind == "all", int(last_id) if last_id != "unknown" else None))
+        loads.sort(key=lambda load: load.number)
+        newest_whole = max((i for i, load in enumerate(loads) if load.replaces), default=0)
+        return loads[newest_whole:]
+
+    def _has_base(self, table: str, loads: list[StoredLoad]) -> bool:
+        return table in self.base and not (loads and loads[0].replaces)
 
     def exists(self, table: str) -> bool:
-        return table in self._own or table in self.base
-
-    def read(self, table: str) -> DataFrame:
-        paths = ([self.base[table]] if table in self.base else []) + (
-            [self.path(table)] if table in self._own else [])
-        if not paths:
+        return table in self.base or bool(self._loads(table))
+
+    def _read_base(self, table: str) -> DataFrame:
+        return self.spark.read.schema(self.schemas[table]).parquet(self.base[table])
+
+    def _read_loads(self, table: str, loads: list[StoredLoad]) -> DataFrame:
+        schema = self.schemas[table]
+        if table == self.star.fact_table:
+            schema = T.StructType([*schema.fields, T.StructField(DATE_BLOCK, T.LongType())])
+        return (self.spark.read.schema(schema).option("basePath", self.path(table))
+                .parquet(*[f"{self.path(table)}/{load.folder}" for load in loads]))
+
+    def _combined(self, table: str, base_rows, load_rows) -> DataFrame:
+        """The table's rows, with one filter on its base and another on its loads."""
+        loads, parts = self._loads(table), []
+        if self._has_base(table, loads):
+            parts.append(base_rows(self._read_base(table)))
+        if loads:
+            parts.append(load_rows(self._read_loads(table, loads)).select(*self.schemas[table].names))
+        if not parts:
             raise FileNotFoundError(f"table {table} does not exist under {self.root}")
-        return self.spark.read.schema(self.schemas[table]).parquet(*paths)
-
-    def _write(self, table: str, df: DataFrame, mode: str) -> None:
-        if mode == "overwrite" and table in self.base:
-            raise ValueError(f"{table} has a read-only base; call localize() before rewriting it")
-        df.write.mode(mode).parquet(self.path(table))
-        self._own.add(table)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def localize(self, table: str) -> None:
-        """Copy a table's base rows into the warehouse so it can be rewritten."""
-        if table not in self.base:
-            return
-        rows = self.read(table).checkpoint(eager=True)
-        del self.base[table]
-        rows.write.mode("overwrite").parquet(self.path(table))
-        self._own.add(table)
+    def read(self, table: str) -> DataFrame:
+        return self._combined(table, lambda rows: rows, lambda rows: rows)
+
+    def facts_in_blocks(self, blocks: Sequence[int]) -> DataFrame:
+        return self._combined(self.star.fact_table, lambda rows: date_range(rows, blocks),
+                              lambda rows: rows.where(F.col(DATE_BLOCK).isin(list(blocks))))
+
+    def last_id(self, table: str) -> int:
+        """The largest surrogate key, from the names of the loads; a base is read once for it."""
+        loads, key = self._loads(table), self.keys[table]
+        ids = [load.last_id for load in loads if load.last_id is not None]
+        unnamed = [load for load in loads if load.last_id is None]
+        if unnamed:
+            ids.append(self._read_loads(table, unnamed).agg(F.max(key)).first()[0] or 0)
+        if self._has_base(table, loads):
+            if table not in self._base_last_id:
+                self._base_last_id[table] = self._read_base(table).agg(F.max(key)).first()[0] or 0
+            ids.append(self._base_last_id[table])
+        return max(ids, default=0)
+
+    def _write(self, table: str, df: DataFrame, mode: str, last_id: int | None = None) -> None:
+        number = max((load.number for load in self._loads(table)), default=0) + 1
+        name = (f"load={number:06d}-{'all' if mode == 'overwrite' else 'add'}-"
+                f"{'unknown' if last_id is None else last_id}-{uuid.uuid4().hex[:12]}")
+        if table == self.star.fact_table:
+            block = F.floor(F.col(DATE_ID) / DATE_BLOCK_IDS).alias(DATE_BLOCK)
+            # Rebalancing gives each block few files and still splits a block that holds most rows.
+            writer = df.select("*", block).hint("rebalance", F.col(DATE_BLOCK)).write.partitionBy(DATE_BLOCK)
+        else:
+            writer = df.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path(table)}/{name}")
 
 
 class CatalogWarehouse(Warehouse):
@@ -140,12 +231,12 @@ class CatalogWarehouse(Warehouse):
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(self.name(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def _write(self, table: str, df: DataFrame, mode: str) -> None:
+    def _write(self, table: str, df: DataFrame, mode: str, last_id: int | None = None) -> None:
         df.write.mode(mode).format("parquet").saveAsTable(self.name(table))
 
 
@@ -168,19 +259,40 @@ class JdbcWarehouse(Warehouse):
         self.properties = dict(properties or {})
         self.text_type = text_type
         self.read_partitions = read_partitions
-        self.keys = {d.table: d.surrogate_key for d in star.dimensions}
-        self.keys[star.fact_table] = star.fact_key
+
+    def _connect(self):
+        """A connection of the Spark driver's own, for statements that Spark's writer has no form for."""
+        properties = self.spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
 
     def exists(self, table: str) -> bool:
+        connection = self._connect()
         try:
-            self.read(table).schema
-            return True
-        except Exception:
+            tables = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
+            while tables.next():
+                if tables.getString("TABLE_NAME").lower() == table.lower():
+                    return True
             return False
+        finally:
+            connection.close()
+
+    def _move_rows(self, source: str, table: str) -> None:
+        """Insert all rows of ``source`` in one statement, then drop it."""
+        names = [{c.lower(): f'"{c}"' for c in self.spark.read.jdbc(self.url, t, properties=self.properties).columns}
+                 for t in (table, source)]
+        common = [c for c in names[1] if c in names[0]]
+        connection = self._connect()
+        try:
+            statement = connection.createStatement()
+            statement.executeUpdate(f"INSERT INTO {table} ({', '.join(names[0][c] for c in common)}) "
+                                    f"SELECT {', '.join(names[1][c] for c in common)} FROM {source}")
+            statement.executeUpdate(f"DROP TABLE {source}")
+        finally:
+            connection.close()
 
     def read(self, table: str) -> DataFrame:
-        from pyspark.sql import functions as F
-
         df = self.spark.read.jdbc(self.url, table, properties=self.properties)
         key = self.keys.get(table)
         if self.read_partitions > 1 and key:
@@ -197,11 +309,17 @@ class JdbcWarehouse(Warehouse):
         return df.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name)
                            for f in self.schemas[table].fields])
 
-    def _write(self, table: str, df: DataFrame, mode: str) -> None:
+    def _write(self, table: str, df: DataFrame, mode: str, last_id: int | None = None) -> None:
+        """Write rows; an append goes through a table of its own, as Spark commits each partition alone."""
         strings = [f.name for f in self.schemas[table].fields if isinstance(f.dataType, T.StringType)]
         props = dict(self.properties)
         if strings and self.text_type:
             props["createTableColumnTypes"] = ", ".join(f"{c} {self.text_type}" for c in strings)
         if mode == "overwrite":
-            props["truncate"] = "true"
-        df.write.jdbc(self.url, table, mode=mode, properties=props)
+            df.write.jdbc(self.url, table, mode=mode, properties=props | {"truncate": "true"})
+            return
+        if not self.exists(table):
+            df.limit(0).write.jdbc(self.url, table, properties=props)
+        loading = f"{table}_{uuid.uuid4().hex[:8]}"
+        df.write.jdbc(self.url, loading, properties=props)
+        self._move_rows(loading, table)

@@ -82,8 +82,8 @@ def test_kilograms_per_unit_reads_only_weights(spark):
 
     from pricestar.functions.units import kilograms_per_unit
 
-    units = ["KG", " 2 kg ", "50 KG", "400 G", "1.5 KG", "90KG", "L", "500 ML", "Dozen", "KGS", "", None]
+    units = ["KG", " 2 kg ", "50 KG", "400 G", "1.5 KG", "90KG", "L", "500 ML", "Dozen", "KGS", "0 KG", "", None]
     df = spark.createDataFrame([(u,) for u in units], "unit string")
     got = {r.unit: r.kg for r in df.select("unit", kilograms_per_unit(F.col("unit")).alias("kg")).collect()}
     assert got == {"KG": 1.0, " 2 kg ": 2.0, "50 KG": 50.0, "400 G": 0.4, "1.5 KG": 1.5, "90KG": 90.0,
-                   "L": None, "500 ML": None, "Dozen": None, "KGS": None, "": None, None: None}
+                   "L": None, "500 ML": None, "Dozen": None, "KGS": None, "0 KG": None, "": None, None: None}
