@@ -22,9 +22,9 @@ from pricestar.model import VIEW_COLUMNS
 
 
 def star_view(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame,
-              dim_commodity: DataFrame, dim_market_type: DataFrame) -> DataFrame:
-    """One row per fact whose four ids all have a dimension row."""
-    return (fact.select("date_id", "location_id", "commodity_id", "market_type_id",
+              dim_commodity: DataFrame, dim_market_type: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per fact whose four ids all have a dimension row; ``keep`` names fact columns to add."""
+    return (fact.select(*keep, "date_id", "location_id", "commodity_id", "market_type_id",
                         "price_kes", "price_usd")
             .join(dim_date.select("date_id", "date_value"), "date_id")
             .join(dim_location.select("location_id", "region", "admin1", "admin2", "market"),
@@ -32,7 +32,7 @@ def star_view(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame,
             .join(dim_commodity.select("commodity_id", "category", "commodity_name", "unit"),
                   "commodity_id")
             .join(dim_market_type.select("market_type_id", "market_type"), "market_type_id")
-            .select(*VIEW_COLUMNS))
+            .select(*keep, *VIEW_COLUMNS))
 
 
 def view_of(warehouse) -> DataFrame:

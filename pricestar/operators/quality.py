@@ -248,11 +248,16 @@ def invalid_price_rows(staged: DataFrame) -> DataFrame:
     return staged.where(unstorable_price(staged)).select(*feed_fields(staged))
 
 
-def approx_distinct_batch_keys(staged: DataFrame, rsd: float = 0.005,
+def approx_distinct_batch_keys(staged: DataFrame, log_k: int = 16,
                                star: StarSpec = FOOD_PRICE_STAR) -> DataFrame:
-    """HyperLogLog++ estimates of the batch's distinct keys per dimension, in one pass."""
+    """HyperLogLog estimates of the batch's distinct keys per dimension, in one pass.
+
+    A sketch has 2 to the power of ``log_k`` registers, so 16 gives a standard error of 0.4 %.
+    It is one binary value, where ``approx_count_distinct`` at this precision needs
+    thousands of buffer columns in every task.  Repeated rows don't change the estimates.
+    """
     rows = batch_member_keys(staged, star)
-    aggs = [F.approx_count_distinct(F.xxhash64(*spec.natural_key), rsd).alias(spec.label)
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*spec.natural_key), log_k)).alias(spec.label)
             for spec in star.dimensions]
     wide = rows.agg(*aggs)
     return wide.select(F.inline(F.array(*[

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricestar.config import checkpoint_root, scratch_dir
 from pricestar.model import FEED_COLUMNS, FOOD_PRICE_STAR, LINE_NO, SOURCE_FILE
-from pricestar.operators import analytics, quality, staging
+from pricestar.operators import analytics, constraints, quality, staging, trends
 from pricestar.plans import load
 from pricestar.sources import csv_feed
 from pricestar.sources.warehouse import ParquetWarehouse
@@ -37,10 +37,10 @@ def stored_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {d.table: table(spark, folder, d.table) for d in FOOD_PRICE_STAR.dimensions}
 
 
-def stored_view(spark: SparkSession, folder: str) -> DataFrame:
+def stored_view(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
     dims = stored_dimensions(spark, folder)
     return analytics.star_view(table(spark, folder, "fact_food_prices"), dims["dim_date"],
-                               dims["dim_location"], dims["dim_commodity"], dims["dim_market_type"])
+                               dims["dim_location"], dims["dim_commodity"], dims["dim_market_type"], keep)
 
 
 def staged_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,6 +162,17 @@ def exact_duplicate_facts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.exact_duplicate_facts(table(spark, folder, "fact_food_prices"))
 
 
+def audit_warehouse_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Violating rows of every primary, unique and foreign key of the stored warehouse."""
+    return constraints.audit_constraints(table(spark, folder, "fact_food_prices"), stored_dimensions(spark, folder))
+
+
+def near_miss_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of the feed that miss a stored member only by case or whitespace."""
+    dims = {t: d for t, d in stored_dimensions(spark, folder).items() if t != "dim_date"}
+    return constraints.near_miss_keys(staged_feed(spark, folder), dims)
+
+
 # --- The flat view and its analyses ------------------------------------------------------
 
 def star_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,6 +224,15 @@ def stale_markets(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.stale_markets(stored_view(spark, folder), gap_months=3)
 
 
+def price_outlier_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts whose price lies far outside the month's spread, for review."""
+    return trends.price_outliers(stored_view(spark, folder, keep=("fact_id",)))
+
+
+def food_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.food_price_index(stored_view(spark, folder))
+
+
 def approx_markets_per_commodity(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_markets_per_commodity(stored_view(spark, folder))
 
@@ -291,6 +311,17 @@ def reload_feed_batch(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_feed_batch(wh, feed).to_frame(spark)
 
 
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history rows of two loads on one warehouse: the stored feed, then the stored CSV files."""
+    from pricestar.plans.history import LoadHistory
+
+    wh, history = warehouse_over(spark, folder), LoadHistory(spark, scratch_dir(spark, "load-history"))
+    feed, lines = price_reports(spark, folder), feed_lines(spark, folder)
+    history.run(lambda: load.load_feed_batch(wh, feed), feed.select(SOURCE_FILE))
+    history.run(lambda: load.load_csv_batch(wh, lines), lines.select(csv_feed.FILE_NAME))
+    return history.read()
+
+
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """Facts appended by rerunning a load that stopped after its dimension appends."""
     wh = warehouse_over(spark, folder)

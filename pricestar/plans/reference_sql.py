@@ -457,6 +457,80 @@ LEFT JOIN (SELECT source_file, count(*) AS n FROM per_file GROUP BY source_file)
   ON r.source_file = s.source_file
 GROUP BY r.source_file"""
 
+PRICE_OUTLIER_ROWS_SQL = """
+WITH priced AS (
+  SELECT f.fact_id, d.date_value, l.admin1, l.admin2, l.market, c.commodity_name, c.unit, mt.market_type, f.price_kes,
+         date_trunc('month', d.date_value) AS month
+  FROM fact_food_prices f JOIN dim_date d USING (date_id) JOIN dim_location l USING (location_id)
+  JOIN dim_commodity c USING (commodity_id) JOIN dim_market_type mt USING (market_type_id)),
+quartiles AS (
+  SELECT commodity_name, unit, market_type, month, list_sort(list(price_kes)) AS prices,
+         prices[(count(*) + 3) // 4] AS lower_quartile, prices[(3 * count(*) + 3) // 4] AS upper_quartile
+  FROM priced GROUP BY ALL)
+SELECT p.* EXCLUDE (month), lower_quartile, upper_quartile
+FROM priced p JOIN quartiles q USING (commodity_name, unit, market_type, month)
+WHERE price_kes < lower_quartile - 3 * (upper_quartile - lower_quartile)
+   OR price_kes > upper_quartile + 3 * (upper_quartile - lower_quartile)"""
+
+FOOD_PRICE_INDEX_SQL = f"""
+WITH {_VIEW.strip()},
+prices AS (
+  SELECT commodity_name, unit, market_type, date_trunc('month', date_value) AS month,
+         CAST(sum(price_kes) AS DOUBLE) / count(*) AS price
+  FROM view GROUP BY ALL),
+months AS (SELECT month, lag(month) OVER (ORDER BY month) AS before FROM (SELECT DISTINCT month FROM prices)),
+steps AS (
+  SELECT m.month, count(b.price) AS items, coalesce(avg(ln(a.price / b.price)), 0) AS step
+  FROM months m
+  LEFT JOIN prices a ON a.month = m.month AND a.price > 0
+  LEFT JOIN prices b ON b.month = m.before AND b.price > 0 AND a.commodity_name = b.commodity_name
+    AND a.unit = b.unit AND a.market_type = b.market_type
+  GROUP BY m.month),
+indexed AS (SELECT month, items, 100 * exp(sum(step) OVER (ORDER BY month)) AS price_index FROM steps)
+SELECT CAST(year(i.month) AS INTEGER), CAST(month(i.month) AS INTEGER), i.items, i.price_index,
+       100 * (i.price_index / y.price_index - 1)
+FROM indexed i LEFT JOIN indexed y ON y.month = i.month - INTERVAL 1 YEAR"""
+
+
+def _violations(table: str, kind: str, columns: str, violates: str) -> str:
+    names = ", ".join(f"'{c}'" for c in columns.split(", "))
+    return f"SELECT '{table}', '{kind}', [{names}], count(*) FROM {table} t WHERE {violates}"
+
+
+def _repeated(table: str, columns: str) -> str:
+    return f"({columns}) IN (SELECT ({columns}) FROM {table} GROUP BY {columns} HAVING count(*) > 1)"
+
+
+AUDIT_WAREHOUSE_CONSTRAINTS_SQL = " UNION ALL ".join(
+    [_violations(t, "primary key", key, f"{key} IS NULL OR {_repeated(t, key)}") for t, key in (
+        ("dim_date", "date_id"), ("dim_location", "location_id"), ("dim_commodity", "commodity_id"),
+        ("dim_market_type", "market_type_id"), ("fact_food_prices", "fact_id"))]
+    + [_violations(t, "unique", columns, " AND ".join(f"{c} IS NOT NULL" for c in columns.split(", "))
+                   + f" AND {_repeated(t, columns)}") for t, columns in (
+        ("dim_date", "date_value"), ("dim_location", "region, admin1, admin2, market"),
+        ("dim_commodity", "category, commodity_name, unit"), ("dim_market_type", "market_type"))]
+    + [_violations("fact_food_prices", "foreign key", key,
+                   f"{key} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} = t.{key})") for dim, key in (
+        ("dim_date", "date_id"), ("dim_location", "location_id"), ("dim_commodity", "commodity_id"),
+        ("dim_market_type", "market_type_id"))])
+
+NEAR_MISS_DIMENSION_KEYS_SQL = f"""
+WITH {_STAGING},
+stored AS (
+  SELECT 'location' AS dimension, location_id AS id, [admin1, admin2, market] AS stored_key FROM dim_location
+  UNION ALL SELECT 'commodity', commodity_id, [category, commodity_name, unit] FROM dim_commodity
+  UNION ALL SELECT 'market_type', market_type_id, [market_type] FROM dim_market_type),
+batch AS (
+  SELECT dimension, batch_key, count(*) AS staged_rows FROM (
+    SELECT 'location' AS dimension, [admin1, admin2, market] AS batch_key FROM staged
+    UNION ALL SELECT 'commodity', [category, commodity, unit] FROM staged
+    UNION ALL SELECT 'market_type', [pricetype] FROM staged) GROUP BY ALL)
+SELECT b.dimension, batch_key, id, stored_key, staged_rows
+FROM batch b JOIN stored s ON b.dimension = s.dimension
+  AND list_transform(batch_key, lambda x: lower(regexp_replace(x, '{_WS}', '', 'g')))
+    = list_transform(stored_key, lambda x: lower(regexp_replace(x, '{_WS}', '', 'g')))
+WHERE NOT EXISTS (SELECT 1 FROM stored e WHERE e.dimension = b.dimension AND e.stored_key = b.batch_key)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "extract_and_clean_feed": EXTRACT_AND_CLEAN_FEED_SQL,
     "incomplete_feed_rows": INCOMPLETE_FEED_ROWS_SQL,
@@ -495,6 +569,10 @@ REFERENCE_SQL: dict[str, str] = {
     "market_month_coverage": MARKET_MONTH_COVERAGE_SQL,
     "approx_markets_per_commodity": APPROX_MARKETS_PER_COMMODITY_SQL,
     "stale_markets": STALE_MARKETS_SQL,
+    "price_outlier_rows": PRICE_OUTLIER_ROWS_SQL,
+    "food_price_index": FOOD_PRICE_INDEX_SQL,
+    "audit_warehouse_constraints": AUDIT_WAREHOUSE_CONSTRAINTS_SQL,
+    "near_miss_dimension_keys": NEAR_MISS_DIMENSION_KEYS_SQL,
     "commodity_unit_price_per_kg": COMMODITY_UNIT_PRICE_PER_KG_SQL,
     "load_date_dimension": LOAD_DATE_DIMENSION_SQL,
     "load_location_dimension": LOAD_LOCATION_DIMENSION_SQL,
