@@ -27,9 +27,15 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group: the one with the smallest id, where a null comes first.
+
+    Ids may repeat, so a document is known by its id and text; exact repeats of a row count as one document.
+    """
+    known_by = F.struct("doc_id", F.xxhash64("text").alias("content"))
+    groups = simhash.near_duplicate_groups(docs.select(known_by.alias("doc_id"), "text"))
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("known_by")).distinct()
+    return (docs.select(F.struct("*").alias("doc"), known_by.alias("known_by")).join(firsts, "known_by", "left_semi")
+            .dropDuplicates(["known_by"]).select("doc.*"))
 
 
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -85,12 +85,15 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)] if b"akia" in raw else []
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     if any(word in raw for word in SENSITIVE_WORDS):
-        known = list(spans)
+        known, nth, reach = sorted(span[1:] for span in spans), 0, 0
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            if (re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0])
+            # Candidates come in order, so each known span is looked at once.
+            while nth < len(known) and known[nth][0] < end:
+                reach = max(reach, known[nth][1])
+                nth += 1
+            if (reach <= start and re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0])
                     and SENSITIVE.search(text, max(0, start - CONTEXT), start)
-                    and not any(a < end and start < b for _, a, b in known)
                     and novelty(m[0], text[max(0, start - CONTEXT):start]) >= MIN_NOVELTY):
                 spans.append(("novel", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
