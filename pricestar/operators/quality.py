@@ -23,7 +23,7 @@ from pricestar.model import (
     DATE_DIM, FOOD_PRICE_STAR, GRAIN_COLUMNS, PRICE_KES_TYPE, PRICE_USD_TYPE, REQUIRED_COLUMNS,
     StarSpec,
 )
-from pricestar.operators.staging import feed_fields, strip_names
+from pricestar.operators.staging import as_number, feed_fields, strip_names
 
 LABELS = {"dim_date": "date", "dim_location": "location", "dim_commodity": "commodity",
           "dim_market_type": "market_type"}
@@ -248,6 +248,13 @@ def invalid_price_rows(staged: DataFrame) -> DataFrame:
     return staged.where(unstorable_price(staged)).select(*feed_fields(staged))
 
 
+def unloadable_fields() -> Column:
+    """Of a raw complete row, the names of the fields that would stop a load, among date, price and usdprice."""
+    bad = {"date": parse_day("date").isNull(), "price": storable(as_number("price"), PRICE_KES_TYPE).isNull(),
+           "usdprice": storable(as_number("usdprice"), PRICE_USD_TYPE).isNull()}
+    return F.filter(F.array(*[F.when(is_bad, F.lit(name)) for name, is_bad in bad.items()]), lambda name: name.isNotNull())
+
+
 def approx_distinct_batch_keys(staged: DataFrame, log_k: int = 16,
                                star: StarSpec = FOOD_PRICE_STAR) -> DataFrame:
     """HyperLogLog estimates of the batch's distinct keys per dimension, in one pass.

@@ -72,9 +72,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def drop_tag_lines(feed: DataFrame) -> DataFrame:
-    """Drop line 2 of every file, whatever it holds."""
-    return feed.where(F.col(LINE_NO) != TAG_LINE)
+def drop_tag_lines(feed: DataFrame, tag_line: int | None = TAG_LINE) -> DataFrame:
+    """Drop the tag line of every file, whatever it holds; None states that files have none."""
+    return feed if tag_line is None else feed.where(F.col(LINE_NO) != tag_line)
 
 
 def any_missing(fields: Sequence[str]) -> Column:
@@ -95,9 +95,14 @@ def complete_rows(feed: DataFrame) -> DataFrame:
 NUMBER_TEXT = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?))\s*\z"
 
 
+def as_number(c: str) -> Column:
+    """A text field as a double, or null if it is no decimal number."""
+    return F.when(F.col(c).rlike(NUMBER_TEXT), F.col(c).try_cast("double"))
+
+
 def parse_price(c: str) -> Column:
     """A price field as a double; text that is no decimal number fails the query."""
-    value = F.when(F.col(c).rlike(NUMBER_TEXT), F.col(c).try_cast("double"))
+    value = as_number(c)
     return F.when(value.isNotNull(), value).otherwise(
         F.raise_error(F.concat(F.lit(f"{c} is not a number: "), F.col(c)))
     ).cast("double")

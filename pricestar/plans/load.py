@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricestar.config import scratch_dir
-from pricestar.functions.dates import parse_day
+from pricestar.functions.dates import as_feed_date, parse_day
 from pricestar.functions.prices import storable
 from pricestar.model import (
     FOOD_PRICE_STAR, LINE_NO, PRICE_KES_TYPE, PRICE_USD_TYPE, REQUIRED_COLUMNS, SOURCE_FILE,
@@ -36,8 +36,9 @@ from pricestar.model import (
 from pricestar.operators.dimensions import DimensionLoad, load_dimension
 from pricestar.operators.facts import date_blocks, fact_metrics, flag_facts, grain_order, lookup_keys, number_facts
 from pricestar.operators.keys import BUCKET_LINES, assign_sequential_ids
+from pricestar.operators.quality import unloadable_fields
 from pricestar.operators.staging import (
-    TAG_LINE, any_missing, clean_fields, deduplicate, drop_tag_lines, feed_fields, spread, strip_column_names,
+    TAG_LINE, any_missing, clean_fields, cleaned_rows, deduplicate, drop_tag_lines, feed_fields, spread, strip_column_names,
     strip_names, with_arrival_order,
 )
 from pricestar.sources.warehouse import Warehouse
@@ -90,12 +91,14 @@ class StagedBatch:
     rows_complete: int
 
 
-def stage_batch(feed: DataFrame) -> StagedBatch:
+def stage_batch(feed: DataFrame, tag_line: int | None = TAG_LINE, date_format: str | None = None) -> StagedBatch:
     """Stage a raw feed and store the staging table, counting read and complete rows."""
     located = spread(strip_column_names(with_arrival_order(feed)))
+    if date_format is not None:
+        located = located.withColumn("date", as_feed_date("date", date_format))
     fields = feed_fields(located)
     obs = Observation("feed_rows")
-    read = drop_tag_lines(located).observe(
+    read = drop_tag_lines(located, tag_line).observe(
         obs, F.count(F.lit(1)).alias("rows_read"),
         F.count_if(~any_missing(fields)).alias("rows_complete"))
     staged = materialize(deduplicate(clean_fields(read.where(~any_missing(fields)))), "staging")
@@ -169,16 +172,19 @@ def load_staged(warehouse: Warehouse, report: LoadReport, staged: DataFrame, *,
 
 
 def load_feed_batch(warehouse: Warehouse, feed: DataFrame, *, check_stored: bool = True,
-                    fill_region: bool = False, stop_after_dimensions: bool = False) -> LoadReport:
+                    fill_region: bool = False, stop_after_dimensions: bool = False,
+                    tag_line: int | None = TAG_LINE, date_format: str | None = None) -> LoadReport:
     """Run the whole incremental load of one raw feed batch and report its stage counts.
 
     ``check_stored=False`` appends every resolved fact without looking for stored
     grains (an explicit opt-in); ``fill_region`` stores a new location's admin1
     as its region; ``stop_after_dimensions`` ends the load after the dimension
-    appends, as an interrupted run would.
+    appends, as an interrupted run would.  ``tag_line`` is the line to skip in each
+    file (None: skip none), and ``date_format`` the pattern of the feed's dates if they
+    are not written year first, such as ``dd/MM/yyyy``.
     """
     require_columns(feed.columns)
-    batch = stage_batch(feed)
+    batch = stage_batch(feed, tag_line, date_format)
     report = LoadReport(staged=batch.staged)
     report.metrics["rows_read"] = batch.rows_read
     report.metrics["rows_complete"] = batch.rows_complete
@@ -187,6 +193,44 @@ def load_feed_batch(warehouse: Warehouse, feed: DataFrame, *, check_stored: bool
                        fill_region=fill_region, stop_after_dimensions=stop_after_dimensions)
 
 
+def load_with_quarantine(warehouse: Warehouse, feed: DataFrame, quarantine: str, **options) -> LoadReport:
+    """Load the good rows of a feed and append the others to the Parquet table at ``quarantine``.
+
+    A complete row whose date or prices can't be loaded is set aside there with all its fields and
+    ``reasons``, the names of the bad ones; it enters no other table.  Rows are set aside before
+    the load, so none is lost if the load stops; running it again sets them aside again.
+    """
+    require_columns(feed.columns)
+    rows = strip_column_names(with_arrival_order(feed))
+    incomplete, reasons = any_missing(feed_fields(rows)), unloadable_fields()
+    (drop_tag_lines(rows).where(~incomplete).withColumn("reasons", reasons).where(F.size("reasons") > 0)
+     .write.mode("append").parquet(quarantine))
+    return load_feed_batch(warehouse, rows.where(incomplete | (F.size(reasons) == 0)), **options)
+
+
+def load_with_revisions(warehouse: Warehouse, feed: DataFrame) -> int:
+    """Load feed files so that the newest report of a grain replaces the stored one; returns the facts written.
+
+    For each grain, the facts of the last file by name that carries it replace the stored facts of
+    that grain; several facts of that file all stay.  Facts of other grains are kept.  The fact table
+    is rewritten as a whole, so collect corrections and load them together.
+    """
+    require_columns(feed.columns)
+    star, ids = warehouse.star, list(warehouse.star.foreign_keys)
+    staged = stage_each_file(strip_column_names(feed))
+    validate_staged(staged)
+    load_staged(warehouse, LoadReport(), staged, stop_after_dimensions=True)
+    dims = {spec.table: warehouse.read(spec.table) for spec in star.dimensions}
+    stored, last_id = warehouse.read(star.fact_table), warehouse.last_id(star.fact_table)
+    reported = materialize(flag_facts(lookup_keys(staged, dims, star), stored, False, star).where(~F.col("_orphan")),
+                           "reported-facts")
+    newest = reported.groupBy(*ids).agg(F.max(SOURCE_FILE).alias("_last_file"))
+    new = materialize(number_facts(reported.join(newest, ids).where(F.col(SOURCE_FILE) == F.col("_last_file")), last_id, star),
+                      "revised-facts")
+    warehouse.overwrite(star.fact_table, stored.join(newest.select(*ids), ids, "left_anti").unionByName(new))
+    return new.count()
+
+
 def load_csv_batch(warehouse: Warehouse, lines: DataFrame, **options) -> LoadReport:
     """Run the incremental load on raw CSV lines (``file_name``, ``line_no``, ``text``).
 
@@ -261,6 +305,12 @@ def first_invalid_file(staged: DataFrame) -> str | None:
     return staged.where(parse_day("date").isNull() | bad_price).agg(F.min(SOURCE_FILE)).first()[0]
 
 
+def stage_each_file(located: DataFrame) -> DataFrame:
+    """Stage the files of a feed in one pass, with repeats merged within each file only."""
+    cleaned = cleaned_rows(located)
+    return materialize(cleaned.groupBy(SOURCE_FILE, *feed_fields(located)).agg(F.min(LINE_NO).alias(LINE_NO)), "staging")
+
+
 def load_files_together(warehouse: Warehouse, feed: DataFrame, after_file: Callable[[str, int, int], None], *,
                         check_stored: bool = True, fill_region: bool = False) -> None:
     """Load the files of a feed in name order, with one pass over the feed for all of them.
@@ -274,11 +324,8 @@ def load_files_together(warehouse: Warehouse, feed: DataFrame, after_file: Calla
     """
     require_columns(feed.columns)
     star, located = warehouse.star, strip_column_names(feed)
-    fields = feed_fields(located)
-    read = drop_tag_lines(located)
     rows_read = {r[0]: r[1] for r in located.groupBy(SOURCE_FILE).agg(F.count_if(F.col(LINE_NO) != TAG_LINE)).collect()}
-    cleaned = clean_fields(read.where(~any_missing(fields)))
-    staged = materialize(cleaned.groupBy(SOURCE_FILE, *fields).agg(F.min(LINE_NO).alias(LINE_NO)), "staging")
+    staged = stage_each_file(located)
     invalid = first_invalid_file(staged)
     good = staged.where(F.col(SOURCE_FILE) < F.lit(invalid)) if invalid is not None else staged
     load_staged(warehouse, LoadReport(), good, fill_region=fill_region, stop_after_dimensions=True)

@@ -346,6 +346,23 @@ def backfill_location_region(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("dim_location")
 
 
+def deduplicate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after a load of the stored feed and a repair of repeated members and facts."""
+    from pricestar.plans import maintenance
+
+    wh = warehouse_over(spark, folder)
+    load.load_feed_batch(wh, price_reports(spark, folder))
+    maintenance.deduplicate_warehouse(wh)
+    return wh.read(FOOD_PRICE_STAR.fact_table)
+
+
+def load_feed_with_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The view after a load of the stored feed whose prices replace stored ones."""
+    wh = warehouse_over(spark, folder)
+    load.load_with_revisions(wh, price_reports(spark, folder))
+    return appended_view(wh, None)
+
+
 def replay_feed_files_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """Facts appended by loading the feed file by file in name order, in view form."""
     wh = warehouse_over(spark, folder)
@@ -355,9 +372,11 @@ def replay_feed_files_in_order(spark: SparkSession, folder: str) -> DataFrame:
     return appended_view(wh, start)
 
 
-def appended_view(wh: ParquetWarehouse, start: int) -> DataFrame:
-    """The view rows of facts numbered after ``start``."""
-    facts = wh.read(FOOD_PRICE_STAR.fact_table).where(F.col(FOOD_PRICE_STAR.fact_key) > F.lit(start))
+def appended_view(wh: ParquetWarehouse, start: int | None) -> DataFrame:
+    """The view rows of facts numbered after ``start``, or of all facts if that is None."""
+    facts = wh.read(FOOD_PRICE_STAR.fact_table)
+    if start is not None:
+        facts = facts.where(F.col(FOOD_PRICE_STAR.fact_key) > F.lit(start))
     return analytics.star_view(facts, wh.read("dim_date"), wh.read("dim_location"),
                                wh.read("dim_commodity"), wh.read("dim_market_type"))
 
