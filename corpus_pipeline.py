@@ -15,7 +15,7 @@ from pricestar.llm.tables import stored
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    measured = docs.select(F.struct("*").alias("doc"), F.col("lang").alias("language"),
+    measured = docs.select(F.struct("*").alias("doc"), "source", F.col("lang").alias("language"),
                            quality_rules.measure(F.col("text"), jobs.vocabulary(jobs.RULES_VOCABULARY)).alias("q"))
     return quality_rules.judge(measured).where("kept").select("doc.*")
 

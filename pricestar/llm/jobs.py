@@ -104,5 +104,5 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The quality measures of every document and whether it is kept."""
     measured = table(spark, folder, "documents").select(
-        "doc_id", F.col("lang").alias("language"), quality_rules.measure(F.col("text"), vocabulary(RULES_VOCABULARY)).alias("q"))
-    return quality_rules.judge(measured).select("doc_id", "q.*", "kept")
+        "doc_id", "source", F.col("lang").alias("language"), quality_rules.measure(F.col("text"), vocabulary(RULES_VOCABULARY)).alias("q"))
+    return quality_rules.judge(measured).select("doc_id", "q.*", "kept").drop("content")
