@@ -6,6 +6,9 @@ windows of the benchmark items.  A document leaks an item if at least four fifth
 the item's windows stand in it and the placeholders are filled consistently: whatever
 replaces a name or number at one place replaces it everywhere.
 
+Some short items are little more than numbers and names, so their templates fit too much.
+They are searched for as they stand, with their real numbers and names.
+
 All steps are built-in column functions.  Only hashes and positions are shuffled or joined.
 """
 
@@ -71,6 +74,11 @@ def long_enough(own: Column) -> Column:
     return F.size(own) >= WINDOW
 
 
+def real_windows(own: Column) -> Column:
+    """The windows of the words as they stand, in any case."""
+    return windows(F.transform(own, F.lower))
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Rows (item_id, item_at, window) of all items, and n_windows of the item.
 
@@ -91,12 +99,29 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return rows.join(sizes, "item_id")
 
 
+def find_literal_leaks(docs: DataFrame, benchmark: DataFrame, known: DataFrame, min_share: float) -> DataFrame:
+    """Leaks of the items that have no windows in ``known``, by their real words."""
+    items = (benchmark.where("item_id IS NOT NULL").join(known.select("item_id").distinct(), "item_id", "left_anti")
+             .select("item_id", F.posexplode(real_windows(words(F.col("text")))).alias("item_at", "window")).distinct())
+    sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
+    by_window = (items.join(sizes, "item_id").groupBy("window")
+                 .agg(F.collect_set(F.struct("item_id", "item_at", "n_windows")).alias("items")))
+    return (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(real_windows(words(F.col("text")))).alias("at", "window"))
+            .join(broadcast_up_to(stored(by_window, "literal-windows"), MOST_WINDOWS), "window")
+            .select("doc_id", "at", F.explode("items").alias("item")).select("doc_id", "item.*", (F.col("at") - F.col("item.item_at")).alias("shift"))
+            .groupBy("doc_id", "item_id", "n_windows", "shift").agg(F.count_distinct("item_at").alias("found"))
+            .groupBy("doc_id", "item_id", "n_windows").agg(F.max("found").alias("found"))
+            .where(F.col("found") >= min_share * F.col("n_windows"))
+            .select("doc_id", "item_id", (F.col("found") / F.col("n_windows")).alias("share"), F.lit(0).cast("bigint").alias("n_changed")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item that it leaks.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of ``benchmark``.  Returns
     doc_id, item_id, share (of the item's windows found) and n_changed (slots filled
-    otherwise than in the item), one row per pair.  Null or short texts leak nothing; items of fewer than five words can't be
+    otherwise than in the item), one row per pair.  Items without a window of MIN_LITERALS plain words are
+    found with their own numbers and names only.  Null or short texts leak nothing; items of fewer than five words can't be
     found; rows without an id are left out.
     """
     known = stored(benchmark_windows(benchmark), "benchmark-windows")
@@ -119,10 +144,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     slots = F.filter(places, lambda at: F.get("item_form", at).startswith("\x01"))
     filled = F.array_distinct(F.transform(slots, lambda at: F.struct(
         F.lower(F.get("item_words", at)).alias("item"), F.lower(F.get("own", at + F.col("shift"))).alias("doc"))))
-    return (placed.select("doc_id", "item_id", "n_windows", "found", filled.alias("filled"))
-            .where(F.size(F.array_distinct("filled.item")) == F.size("filled"))
-            .groupBy("doc_id", "item_id", "n_windows")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("found"),
-                 F.min(F.size(F.filter("filled", lambda f: f["item"] != f["doc"]))).cast("bigint").alias("n_changed"))
-            .where(F.col("found") >= min_share * F.col("n_windows"))
-            .select("doc_id", "item_id", (F.col("found") / F.col("n_windows")).alias("share"), "n_changed"))
+    leaks = (placed.select("doc_id", "item_id", "n_windows", "found", filled.alias("filled"))
+             .where(F.size(F.array_distinct("filled.item")) == F.size("filled"))
+             .groupBy("doc_id", "item_id", "n_windows")
+             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("found"),
+                  F.min(F.size(F.filter("filled", lambda f: f["item"] != f["doc"]))).cast("bigint").alias("n_changed"))
+             .where(F.col("found") >= min_share * F.col("n_windows"))
+             .select("doc_id", "item_id", (F.col("found") / F.col("n_windows")).alias("share"), "n_changed"))
+    return leaks.union(find_literal_leaks(docs, benchmark, known, min_share))
