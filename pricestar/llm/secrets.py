@@ -9,6 +9,7 @@ Names and paths add little, random strings add nearly what they weigh.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ SENSITIVE = re.compile(
 SENSITIVE_WORDS = (b"passw", b"secret", b"token", b"credential", b"private", b"key", b"auth", b"bearer",
                    b"signature", b"session", b"login")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
+#: A side of an assignment inside a candidate, such as the value in NAME=value; "=" may only pad its end.
+SIDE = re.compile(r"[A-Za-z0-9+/_.~-]{16,}(?:=+(?![A-Za-z0-9+/_.~-]))?")
 #: Characters before a candidate in which a sensitive word must stand, and which prime the compressor.
 CONTEXT = 64
 #: Added bytes per character from which a string counts as novel.  Random base64 carries 0.75, hex 0.5.
@@ -73,6 +76,13 @@ def novelty(candidate: str, before: str) -> float:
     return (len(compressor().compress(whole)) - len(compressor().compress(known))) / len(candidate)
 
 
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Places of strings that may be secrets, in order; a name before "=" is no part of its value."""
+    for m in CANDIDATE.finditer(text):
+        sides = [side.span() for side in SIDE.finditer(text, *m.span())] if "=" in m[0] else []
+        yield from sides or [m.span()]
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start, then in the order of KINDS.
 
@@ -86,15 +96,15 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     if any(word in raw for word in SENSITIVE_WORDS):
         known, nth, reach = sorted(span[1:] for span in spans), 0, 0
-        for m in CANDIDATE.finditer(text):
-            start, end = m.span()
+        for start, end in candidates(text):
+            candidate = text[start:end]
             # Candidates come in order, so each known span is looked at once.
             while nth < len(known) and known[nth][0] < end:
                 reach = max(reach, known[nth][1])
                 nth += 1
-            if (reach <= start and re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0])
+            if (reach <= start and re.search(r"\d", candidate) and re.search(r"[A-Za-z]", candidate)
                     and SENSITIVE.search(text, max(0, start - CONTEXT), start)
-                    and novelty(m[0], text[max(0, start - CONTEXT):start]) >= MIN_NOVELTY):
+                    and novelty(candidate, text[max(0, start - CONTEXT):start]) >= MIN_NOVELTY):
                 spans.append(("novel", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
