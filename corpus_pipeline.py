@@ -6,13 +6,18 @@ it kept.  Stages are written as tables, so a stage that fails can be run again a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestar.llm import decontamination, jobs, line_dedup, packing, quality_rules, simhash
 from pricestar.llm.tables import stored
 
 
+def known_by() -> Column:
+    """What a document is known by: its id and text, as ids may repeat or be missing."""
+    return F.struct("doc_id", F.xxhash64("text").alias("content"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     measured = docs.select(F.struct("*").alias("doc"), "source", F.col("lang").alias("language"),
@@ -29,19 +34,19 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id, where a null comes first.
 
-    Ids may repeat, so a document is known by its id and text; exact repeats of a row count as one document.
+    Exact repeats of a row count as one document.
     """
-    known_by = F.struct("doc_id", F.xxhash64("text").alias("content"))
-    groups = simhash.near_duplicate_groups(docs.select(known_by.alias("doc_id"), "text"))
+    groups = simhash.near_duplicate_groups(docs.select(known_by().alias("doc_id"), "text"))
     firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("known_by")).distinct()
-    return (docs.select(F.struct("*").alias("doc"), known_by.alias("known_by")).join(firsts, "known_by", "left_semi")
+    return (docs.select(F.struct("*").alias("doc"), known_by().alias("known_by")).join(firsts, "known_by", "left_semi")
             .dropDuplicates(["known_by"]).select("doc.*"))
 
 
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, jobs.table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    leaks = decontamination.find_leaks(docs.select(known_by().alias("doc_id"), "text"), jobs.table(spark, folder, "benchmark"))
+    return (docs.select(F.struct("*").alias("doc"), known_by().alias("known_by"))
+            .join(leaks.select(F.col("doc_id").alias("known_by")).distinct(), "known_by", "left_anti").select("doc.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
