@@ -1,7 +1,7 @@
 """Ready-made jobs over stored corpus tables, each taking (spark, folder).
 
-The folder holds ``documents``, ``benchmark``, ``labels`` and ``conversations`` as
-``<name>.parquet``.  Vocabulary files come from the folder that TOKENIZER_DIR names.
+The folder holds ``documents``, ``benchmark``, ``labels``, ``conversations`` and ``embeddings``
+as ``<name>.parquet``.  Vocabulary files come from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pricestar.config import scratch_dir
 from pricestar.llm import (
-    decontamination, line_dedup, packing, perspectives, quality_model, quality_rules, secrets, simhash, token_counts,
-    token_files,
+    decontamination, line_dedup, packing, perspectives, phrases, quality_model, quality_rules, secrets, simhash, token_counts,
+    token_files, toxicity, whitening,
 )
 
 PACKED_VOCABULARY, PACKED_END_ID = "word_bpe_49k.json", 1
@@ -22,6 +22,7 @@ FILED_VOCABULARY, FILED_END_ID = "byte_bpe_50k.json", 2
 COUNTED_VOCABULARY, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 RULES_VOCABULARY = "piece_bpe_32k.model"
 GOOD_SCORE = 0.7
+TOXIC_SCORE = 0.5
 
 
 def vocabulary(name: str) -> str:
@@ -106,3 +107,25 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     measured = table(spark, folder, "documents").select(
         "doc_id", "source", F.col("lang").alias("language"), quality_rules.measure(F.col("text"), vocabulary(RULES_VOCABULARY)).alias("q"))
     return quality_rules.judge(measured).select("doc_id", "q.*", "kept").drop("content")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(table(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, from the labels outside the held-out fifth."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    examples = toxicity.learn(docs, labels)
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), examples).alias("toxicity"))
+            .select("doc_id", "held_out", "toxicity.score", (F.col("toxicity.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+                    "toxicity.evidence"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return (whitening.whiten(table(spark, folder, "embeddings"))
+            .withColumn("deviation", F.col("deviation").try_cast("bigint")))
