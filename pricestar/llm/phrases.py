@@ -13,7 +13,9 @@ aren't; these are counted as well, which costs time but changes no count.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,16 @@ from pyspark.sql import functions as F
 from pricestar.config import scratch_dir
 from pricestar.llm.tables import stored, text_slices
 
-SHARDS = 4
+#: More shards start longer phrases sooner, but each newly frequent phrase prolongs the scan by up to that many jobs.
+SHARDS = 2
 LONGEST = 5
 LEAST_COUNT = 100
 PHRASES_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
 #: Bits of the filter of frequent phrases, 8 MB, in buckets that Spark's bitmap functions build.
 FILTER_BITS, BUCKET_BITS = 1 << 26, 1 << 15
-HASH_SEED = 42
+#: An odd number that spreads the bits of a phrase's hash.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 #: Parts that the phrases of one language are ranked in before their best are ranked together.
 RANKED_PARTS = 64
 
@@ -75,50 +79,64 @@ def encode_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     codes.append(np.where(code < 0, -1, code + known).astype("<i4"))
                     vocabulary.append(pc.binary_join_element_wise(pa.scalar(language), words, "\t"))
                     known += len(words)
+                if not known:
+                    continue
+                words = pa.concat_arrays(vocabulary)
+                marks = np.fromiter(map(xxhash.xxh64_intdigest, words.to_numpy(zero_copy_only=False)), "<u8", known)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard], pa.int32()), pa.array([np.concatenate(codes).tobytes()], pa.binary()),
-                     pa.ListArray.from_arrays([0, known], pa.concat_arrays(vocabulary))], ["shard", "codes", "vocabulary"])
+                     pa.array([marks.tobytes()], pa.binary()), pa.ListArray.from_arrays([0, known], words)],
+                    ["shard", "codes", "marks", "vocabulary"])
 
 
-def holds(bits: np.ndarray, phrases: pa.Array) -> np.ndarray:
-    """Whether the filter holds each phrase."""
-    places = np.fromiter((xxhash.xxh64_intdigest(p, HASH_SEED) for p in phrases.to_pylist()), np.uint64, len(phrases))
-    places = (places & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-    return (bits[places >> 3] >> (places & 7)) & 1 == 1
+def holds(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether the filter holds the phrases with these marks."""
+    place = (marks & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return (bits[place >> 3] >> (place & 7)) & 1 == 1
 
 
-def count_active(codes: np.ndarray, vocabulary: pa.Array, reached: np.ndarray, completed: np.ndarray,
-                 words_too: bool) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def distinct(codes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each distinct phrase among those that begin at ``starts``, and how often it occurs."""
+    ids = codes[starts].astype(np.int64)
+    for place in range(1, length):
+        ids = pa.array(ids << 32 | codes[starts + place]).dictionary_encode().indices.to_numpy().astype(np.int64)
+    counts = np.bincount(ids)
+    example = np.zeros(len(counts), np.int64)
+    example[ids] = starts
+    return example[counts > 0], counts[counts > 0]
+
+
+def count_active(codes: np.ndarray, marks: np.ndarray, vocabulary: pa.Array, reached: np.ndarray, completed: np.ndarray,
+                 words_too: bool) -> Iterator[pa.RecordBatch]:
     """Count the phrases of one encoded text that are active, length by length.
 
     Active are phrases whose parts both are in ``reached``, the filter of now, but not both in
-    ``completed``, the filter of one cycle ago.  Single words are active in the first cycle.
+    ``completed``, the filter of one cycle ago.  Single words are active in the first cycle.  ``marks`` has a
+    hash of every word; that of a phrase follows from those of its words.
     """
+    said = codes >= 0
+    now, before = np.zeros(len(codes), bool), np.zeros(len(codes), bool)
+    now[said], before[said] = holds(reached, marks)[codes[said]], holds(completed, marks)[codes[said]]
+    active, mark = said & words_too, marks[codes]
     words = pc.replace_substring_regex(vocabulary, r"^(?s:.*)\t", "")
-    # The phrase that starts at each place, and each phrase's text and last word.
-    at, phrases, last = codes, vocabulary, np.arange(len(vocabulary))
-    active = np.full(len(vocabulary), words_too)
     for length in range(1, LONGEST + 1):
+        # Here now, before and mark tell of the phrases of this length that begin at each place.
         if active.any():
-            counts = np.bincount(at[at >= 0], minlength=len(phrases))
-            yield phrases.filter(pa.array(active)), counts[active]
-        if length == LONGEST or not reached.any() or not len(phrases):
-            return
-        frequent, before = holds(reached, phrases), holds(completed, phrases)
-        fine = at >= 0
-        fine[fine] = frequent[at[fine]]
-        starts = np.flatnonzero(fine[:-1] & fine[1:])
-        pairs = pa.array(at[starts].astype(np.int64) << 32 | at[starts + 1]).dictionary_encode()
-        first, second = pairs.dictionary.to_numpy() >> 32, pairs.dictionary.to_numpy() & 0xFFFFFFFF
-        active, last = ~(before[first] & before[second]), last[second]
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(first)), words.take(pa.array(last)), " ")
-        at = np.full(len(codes), -1)
-        at[starts] = pairs.indices.to_numpy()
+            example, counts = distinct(codes, np.flatnonzero(active), length)
+            parts = [words.take(pa.array(codes[example + place])) for place in range(1, length)]
+            phrases = pc.binary_join_element_wise(vocabulary.take(pa.array(codes[example])), *parts, " ")
+            yield pa.RecordBatch.from_arrays([phrases, pa.array(mark[example].view(np.int64)), pa.array(counts)], ["phrase", "mark", "n"])
+        both = np.append(now[:-1] & now[1:], False)
+        active = both & ~np.append(before[:-1] & before[1:], False)
+        starts = np.flatnonzero(both)
+        mark[starts] = (mark[starts] ^ (mark[starts] >> np.uint64(29))) * MIXER + marks[codes[starts + length]]
+        now, before = np.zeros(len(codes), bool), np.zeros(len(codes), bool)
+        now[starts], before[starts] = holds(reached, mark[starts]), holds(completed, mark[starts])
 
 
 def frequent_filter(counts: DataFrame, least: int) -> np.ndarray:
     """The filter of all phrases counted at least ``least`` times; its size is fixed."""
-    place = F.xxhash64("phrase").bitwiseAND(F.lit(FILTER_BITS - 1))
+    place = F.col("mark").bitwiseAND(F.lit(FILTER_BITS - 1))
     buckets = (counts.where(F.col("n") >= least).select(place.alias("place"))
                .groupBy(F.floor(F.col("place") / BUCKET_BITS).alias("bucket"))
                .agg(F.bitmap_construct_agg(F.col("place") % BUCKET_BITS).alias("bits")))
@@ -135,38 +153,46 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """
     spark = docs.sparkSession
     text = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    path = scratch_dir(spark, "phrase-shards")
-    (text.mapInArrow(encode_shards, "shard int, codes binary, vocabulary array<string>")
-     .write.partitionBy("shard").parquet(path))
-    shards = spark.read.schema("codes binary, vocabulary array<string>, shard int").parquet(path)
-    counts = spark.createDataFrame([], "phrase string, n bigint")
-    filters = [np.zeros(FILTER_BITS // 8, np.uint8)]
-    totals, step = counts, 0
+    encoded = scratch_dir(spark, "phrase-shards")
+    (text.mapInArrow(encode_shards, "shard int, codes binary, marks binary, vocabulary array<string>")
+     .write.partitionBy("shard").parquet(encoded))
+    shards = spark.read.schema("codes binary, marks binary, vocabulary array<string>, shard int").parquet(encoded)
+    language = F.regexp_extract("phrase", r"^((?s).*)\t", 1).alias("lang")
+
+    # Phrases that are still counted, each with the step in which it was first seen.
+    counts, frequent = spark.createDataFrame([], "phrase string, mark bigint, n bigint, since int"), []
+    reached = np.zeros(FILTER_BITS // 8, np.uint8)
+    # The filter before each step.  One that is hardly filled compresses to little.
+    filters, step = [zlib.compress(reached, 1)], 0
     # A cycle without a newly frequent phrase leaves nothing to count.
-    while step < SHARDS or not np.array_equal(filters[step], filters[step - SHARDS]):
+    while step < SHARDS or filters[step] != filters[step - SHARDS]:
         known = spark.sparkContext.broadcast((filters[step], filters[max(step - SHARDS, 0)]))
-        words_too = step < SHARDS
 
-        def count(batches: Iterator[pa.RecordBatch], known=known, words_too=words_too) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], known=known, words_too=step < SHARDS) -> Iterator[pa.RecordBatch]:
+            now, completed = (np.frombuffer(zlib.decompress(f), np.uint8) for f in known.value)
             for batch in batches:
-                for codes, vocabulary in zip(batch.column("codes"), batch.column("vocabulary"), strict=True):
-                    for phrases, n in count_active(np.frombuffer(codes.as_buffer(), "<i4"), vocabulary.values, *known.value, words_too):
-                        yield pa.RecordBatch.from_arrays([phrases, pa.array(n, pa.int64())], ["phrase", "n"])
-
-        new = shards.where(F.col("shard") == step % SHARDS).select("codes", "vocabulary").mapInArrow(count, counts.schema)
-        counts = stored(counts.unionByName(new).groupBy("phrase").agg(F.sum("n").alias("n")), "phrase-counts")
+                for codes, marks, vocabulary in zip(*batch.columns, strict=True):
+                    yield from count_active(np.frombuffer(codes.as_buffer(), "<i4"), np.frombuffer(marks.as_buffer(), "<u8"),
+                                            vocabulary.values, now, completed, words_too)
+
+        new = (shards.where(F.col("shard") == step % SHARDS).select("codes", "marks", "vocabulary")
+               .mapInArrow(count, "phrase string, mark bigint, n bigint").withColumn("since", F.lit(step)))
+        counts = stored(counts.unionByName(new).groupBy("phrase").agg(
+            F.first("mark").alias("mark"), F.sum("n").alias("n"), F.min("since").alias("since")), "phrase-counts")
+        known.destroy()
+        reached = reached | frequent_filter(counts, least)
+        filters.append(zlib.compress(reached, 1))
+        if step == SHARDS - 1:
+            words = counts.where(~F.col("phrase").contains(" "))
+            totals = stored(words.groupBy(language).agg(F.sum("n").alias("total")), "word-totals")
+        # What was first seen a cycle ago has its whole count.
+        whole = F.col("since") <= step - SHARDS + 1
+        frequent.append(counts.where(whole & (F.col("n") >= least)))
+        counts = counts.where(~whole)
         step += 1
-        if step == SHARDS:
-            # Words are complete.  All of them make up the totals, but only frequent ones can be in a phrase.
-            word = ~F.col("phrase").contains(" ")
-            language = F.regexp_extract("phrase", r"^((?s).*)\t", 1)
-            totals = stored(counts.where(word).groupBy(language.alias("lang")).agg(F.sum("n").alias("total")), "word-totals")
-            counts = counts.where(~word | (F.col("n") >= least))
-        filters.append(frequent_filter(counts, least))
-        known.unpersist()
-    parts = F.regexp_extract("phrase", r"^((?s).*)\t", 1).alias("lang"), F.substring_index("phrase", "\t", -1).alias("phrase")
-    return (counts.where(F.col("n") >= least).select(*parts, "n").withColumn("words", F.size(F.split("phrase", " ")))
-            .join(totals, "lang"))
+    return (reduce(DataFrame.unionByName, frequent, counts.where(F.col("n") >= least))
+            .select(language, F.substring_index("phrase", "\t", -1).alias("phrase"), "n")
+            .withColumn("words", F.size(F.split("phrase", " "))).join(totals, "lang"))
 
 
 def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, most: int = PHRASES_PER_LANGUAGE) -> DataFrame:

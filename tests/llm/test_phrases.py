@@ -56,11 +56,12 @@ def test_phrases_equal_a_brute_force_count(spark, rows, most):
 
 
 def test_crowded_filter_changes_no_count(spark, rows, monkeypatch):
-    monkeypatch.setattr(phrases, "holds", lambda bits, some: phrases.np.full(len(some), bits.any()))
+    monkeypatch.setattr(phrases, "holds", lambda bits, marks: phrases.np.full(len(marks), bits.any()))
     docs = spark.createDataFrame([(*row, "x", 1) for row in rows[:-1]], SCHEMA)
     got = sorted(tuple(r) for r in phrases.mine_phrases(docs, least=12).collect())
     assert got == brute_force(rows[:-1], 12, 2000)
 
 
-def test_no_documents_give_no_phrases(spark):
-    assert phrases.mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
+@pytest.mark.parametrize("rows", [[], [("en", None, "x", 1), (None, " .", "x", 1)]])
+def test_no_words_give_no_phrases(spark, rows):
+    assert phrases.mine_phrases(spark.createDataFrame(rows, SCHEMA)).count() == 0
