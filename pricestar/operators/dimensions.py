@@ -56,12 +56,15 @@ def attributes(spec: DimensionSpec, fill_region: bool = False) -> dict[str, Colu
 
 
 def number_members(new: DataFrame, spec: DimensionSpec, start: int,
-                   fill_region: bool = False) -> DataFrame:
-    """Give new members ids after ``start`` in order of first appearance, as table rows."""
+                   fill_region: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Give new members ids after ``start`` in order of first appearance, as table rows.
+
+    ``keep`` names columns of the members that the rows carry besides.
+    """
     numbered = assign_sequential_ids(new, spec.surrogate_key,
                                      [F.col(SOURCE_FILE), F.col(LINE_NO)], start)
     extra = attributes(spec, fill_region)
-    return numbered.select(*[
+    return numbered.select(*keep, *[
         (extra[f.name] if f.name in extra else F.col(f.name)).cast(f.dataType).alias(f.name)
         for f in spec.schema.fields])
 

@@ -26,14 +26,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricestar.config import scratch_dir
+from pricestar.config import materialize, scratch_dir
 from pricestar.functions.dates import as_feed_date, parse_day
 from pricestar.functions.prices import storable
 from pricestar.model import (
     FOOD_PRICE_STAR, LINE_NO, PRICE_KES_TYPE, PRICE_USD_TYPE, REQUIRED_COLUMNS, SOURCE_FILE,
     StarSpec,
 )
-from pricestar.operators.dimensions import DimensionLoad, load_dimension
+from pricestar.operators.dimensions import DimensionLoad, attributes, load_dimension, members, new_members, number_members
 from pricestar.operators.facts import date_blocks, fact_metrics, flag_facts, grain_order, lookup_keys, number_facts
 from pricestar.operators.keys import BUCKET_LINES, assign_sequential_ids
 from pricestar.operators.quality import unloadable_fields
@@ -41,7 +41,7 @@ from pricestar.operators.staging import (
     TAG_LINE, any_missing, clean_fields, cleaned_rows, deduplicate, drop_tag_lines, feed_fields, spread, strip_column_names,
     strip_names, with_arrival_order,
 )
-from pricestar.sources.warehouse import Warehouse
+from pricestar.sources.warehouse import GeneratedKeyWarehouse, Warehouse
 
 METRICS = (
     "rows_read", "rows_complete", "rows_staged", "dates_added", "locations_added",
@@ -71,17 +71,6 @@ def require_columns(columns: Sequence[str], required: Sequence[str] = REQUIRED_C
         raise FeedError(f"feed lacks required columns: {', '.join(missing)}")
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the checkpoint folder and read it back.
-
-    Cuts lineage (a lost executor rereads the files instead of recomputing the
-    batch) and fixes values such as arrival positions once.
-    """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 @dataclass
 class StagedBatch:
     """A staged batch and the counts observed while staging it."""
@@ -132,6 +121,7 @@ class LoadReport:
     dimensions: dict[str, DimensionLoad] = field(default_factory=dict)
     facts: DataFrame | None = None
     staged: DataFrame | None = None
+    facts_by_file: DataFrame | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The report as (metric, value) rows."""
@@ -168,6 +158,8 @@ def load_staged(warehouse: Warehouse, report: LoadReport, staged: DataFrame, *,
         "facts_resolved": counts["resolved"], "facts_orphaned": counts["orphaned"],
         "facts_already_stored": counts["already_stored"], "facts_added": counts["added"]})
     report.facts = warehouse.read(star.fact_table).where(F.col(star.fact_key) > F.lit(start))
+    report.facts_by_file = (flagged.where(~F.col("_orphan") & ~F.col("_stored"))
+                            .groupBy(SOURCE_FILE).agg(F.count("*").alias("facts_added")))
     return report
 
 
@@ -193,7 +185,8 @@ def load_feed_batch(warehouse: Warehouse, feed: DataFrame, *, check_stored: bool
                        fill_region=fill_region, stop_after_dimensions=stop_after_dimensions)
 
 
-def load_with_quarantine(warehouse: Warehouse, feed: DataFrame, quarantine: str, **options) -> LoadReport:
+def load_with_quarantine(warehouse: Warehouse, feed: DataFrame, quarantine: str, *, tag_line: int | None = TAG_LINE,
+                         date_format: str | None = None, **options) -> LoadReport:
     """Load the good rows of a feed and append the others to the Parquet table at ``quarantine``.
 
     A complete row whose date or prices can't be loaded is set aside there with all its fields and
@@ -201,19 +194,29 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame, quarantine: str,
     the load, so none is lost if the load stops; running it again sets them aside again.
     """
     require_columns(feed.columns)
-    rows = strip_column_names(with_arrival_order(feed))
-    incomplete, reasons = any_missing(feed_fields(rows)), unloadable_fields()
-    (drop_tag_lines(rows).where(~incomplete).withColumn("reasons", reasons).where(F.size("reasons") > 0)
-     .write.mode("append").parquet(quarantine))
-    return load_feed_batch(warehouse, rows.where(incomplete | (F.size(reasons) == 0)), **options)
+    rows = drop_tag_lines(strip_column_names(with_arrival_order(feed)), tag_line)
+    written = F.struct("date")
+    if date_format is not None:
+        rows = rows.withColumn("_written", written).withColumn("date", as_feed_date("date", date_format))
+        written = F.col("_written")
+    incomplete, reasons = any_missing([c for c in feed_fields(rows) if c != "_written"]), unloadable_fields()
+    (rows.where(~incomplete).withColumn("reasons", reasons).where(F.size("reasons") > 0)
+     .withColumn("date", written["date"]).drop("_written").write.mode("append").parquet(quarantine))
+    # Tag lines are gone and dates are in the usual form, so the load has nothing left to convert.
+    return load_feed_batch(warehouse, rows.where(incomplete | (F.size(reasons) == 0)).drop("_written"), tag_line=None, **options)
+
+
+#: Told of the facts that a change of the warehouse added and removed; None stands for none.
+Changed = Callable[[DataFrame | None, DataFrame | None], None]
 
 
-def load_with_revisions(warehouse: Warehouse, feed: DataFrame) -> int:
+def load_with_revisions(warehouse: Warehouse, feed: DataFrame, changed: Changed | None = None) -> int:
     """Load feed files so that the newest report of a grain replaces the stored one; returns the facts written.
 
     For each grain, the facts of the last file by name that carries it replace the stored facts of
     that grain; several facts of that file all stay.  Facts of other grains are kept.  The fact table
-    is rewritten as a whole, so collect corrections and load them together.
+    is rewritten as a whole, so collect corrections and load them together.  ``changed`` is then called
+    with the new facts and the replaced ones.
     """
     require_columns(feed.columns)
     star, ids = warehouse.star, list(warehouse.star.foreign_keys)
@@ -228,6 +231,8 @@ def load_with_revisions(warehouse: Warehouse, feed: DataFrame) -> int:
     new = materialize(number_facts(reported.join(newest, ids).where(F.col(SOURCE_FILE) == F.col("_last_file")), last_id, star),
                       "revised-facts")
     warehouse.overwrite(star.fact_table, stored.join(newest.select(*ids), ids, "left_anti").unionByName(new))
+    if changed is not None:
+        changed(new, stored.join(newest.select(*ids), ids, "left_semi"))
     return new.count()
 
 
@@ -235,17 +240,54 @@ def load_csv_batch(warehouse: Warehouse, lines: DataFrame, **options) -> LoadRep
     """Run the incremental load on raw CSV lines (``file_name``, ``line_no``, ``text``).
 
     The required columns are checked against every file's cleaned header before
-    any record is read; the records then load as one batch, the file name
+    any record is read, and the error names the first files at fault; the records then load as one batch, the file name
     serving as source file.
     """
     from pricestar.sources import csv_feed
 
-    missing = csv_feed.missing_header_columns(lines)
-    if missing:
-        raise FeedError(f"feed files lack required columns: {', '.join(missing)}")
+    bad = csv_feed.header_problems(lines).where("problem IS NOT NULL").orderBy(csv_feed.FILE_NAME).limit(5).collect()
+    if bad:
+        raise FeedError("; ".join(f"{name}: {problem} ({', '.join(columns)})" for name, problem, columns in bad))
     return load_feed_batch(warehouse, csv_feed.as_feed(csv_feed.scan_feed_lines(lines)), **options)
 
 
+def load_sound_files(warehouse: Warehouse, lines: DataFrame, **options) -> DataFrame:
+    """Load the files of a folder whose headers name all required columns, as one batch, and set the others aside whole.
+
+    Reads CSV lines like :func:`load_csv_batch`.  All headers are checked before anything is written.  Returns one row per
+    file: file_name, problem and missing_columns as :func:`pricestar.sources.csv_feed.header_problems` finds them, and
+    facts_added, the facts whose staged row first appears in the file.
+    """
+    from pricestar.sources import csv_feed
+
+    files = materialize(csv_feed.header_problems(lines), "feed-files")
+    sound = lines.join(files.where("problem IS NULL"), csv_feed.FILE_NAME, "left_semi")
+    none = warehouse.spark.createDataFrame([], f"{SOURCE_FILE} string, facts_added bigint")
+    added = load_csv_batch(warehouse, sound, **options).facts_by_file if files.where("problem IS NULL").limit(1).count() else none
+    return (files.join(added.withColumnRenamed(SOURCE_FILE, csv_feed.FILE_NAME), csv_feed.FILE_NAME, "left")
+            .select(csv_feed.FILE_NAME, "problem", "missing_columns", F.coalesce("facts_added", F.lit(0)).cast("bigint").alias("facts_added")))
+
+
+def load_with_generated_keys(warehouse: GeneratedKeyWarehouse, feed: DataFrame) -> DataFrame:
+    """Run the incremental load into a database that generates its keys; returns the appended facts, read back.
+
+    New members are inserted without ids, and facts take the ids that the database then holds for their natural keys.
+    If another program inserts facts during the load, they are returned as well.
+    """
+    require_columns(feed.columns)
+    star, staged = warehouse.star, stage_batch(feed).staged
+    validate_staged(staged)
+    for spec in star.dimensions:
+        new = materialize(new_members(members(staged, spec), warehouse.read(spec.table), spec), "new-members")
+        warehouse.insert(spec.table, new.select(*spec.natural_key, *[c.alias(name) for name, c in attributes(spec).items()]))
+    dims = {spec.table: warehouse.read(spec.table) for spec in star.dimensions}
+    stored, last_id = warehouse.read(star.fact_table), warehouse.last_id(star.fact_table)
+    new = materialize(flag_facts(lookup_keys(staged, dims, star), stored, True, star).where(~F.col("_orphan") & ~F.col("_stored")),
+                      "new-facts")
+    warehouse.insert(star.fact_table, new)
+    return warehouse.read(star.fact_table).where(F.col(star.fact_key) > last_id)
+
+
 def create_star_schema(warehouse: Warehouse) -> None:
     """Create the four dimension tables and the fact table, empty, where missing."""
     warehouse.create()
@@ -311,14 +353,18 @@ def stage_each_file(located: DataFrame) -> DataFrame:
     return materialize(cleaned.groupBy(SOURCE_FILE, *feed_fields(located)).agg(F.min(LINE_NO).alias(LINE_NO)), "staging")
 
 
-def load_files_together(warehouse: Warehouse, feed: DataFrame, after_file: Callable[[str, int, int], None], *,
+def rows_per_file(rows: DataFrame) -> dict[str, int]:
+    return {r[0]: r[1] for r in rows.groupBy(SOURCE_FILE).agg(F.count("*")).collect()}
+
+
+def load_files_together(warehouse: Warehouse, feed: DataFrame, after_file: Callable[[str, int, int], None] | None = None, *,
                         check_stored: bool = True, fill_region: bool = False) -> None:
     """Load the files of a feed in name order, with one pass over the feed for all of them.
 
-    The warehouse ends as :func:`load_files_in_order` leaves it.  Repeats are merged within
-    each file, and a grain that isn't stored belongs to the first file that carries it, so staging,
-    dimension loads and key lookups are done once.  Only the fact append is made file by file.
-    ``after_file`` is called after each with its name, rows read and facts added; a load
+    The warehouse ends as :func:`load_files_in_order` leaves it, ids included.  Repeats are merged within
+    each file, and a member or grain that isn't stored belongs to the first file that carries it, so staging,
+    numbering and key lookups are done once.  Only the appends are made file by file, a file's members
+    before its facts.  ``after_file`` is called after each with its name, rows read and facts added; a load
     that stops in between goes on with the files that are left.  A file that must not be
     loaded stops the load after the files before it.
     """
@@ -328,23 +374,36 @@ def load_files_together(warehouse: Warehouse, feed: DataFrame, after_file: Calla
     staged = stage_each_file(located)
     invalid = first_invalid_file(staged)
     good = staged.where(F.col(SOURCE_FILE) < F.lit(invalid)) if invalid is not None else staged
-    load_staged(warehouse, LoadReport(), good, fill_region=fill_region, stop_after_dimensions=True)
 
-    dims = {spec.table: warehouse.read(spec.table) for spec in star.dimensions}
-    stored = warehouse.facts_in_blocks(date_blocks(good, dims["dim_date"]))
-    ids, last_id = list(star.foreign_keys), warehouse.last_id(star.fact_table)
-    new = flag_facts(lookup_keys(good, dims, star), stored, check_stored, star).where(~F.col("_orphan") & ~F.col("_stored"))
+    tables = [*[spec.table for spec in star.dimensions], star.fact_table]
+    last_id = {table: warehouse.last_id(table) for table in tables}
+    new, dims = {}, {}
+    for spec in star.dimensions:
+        stored = warehouse.read(spec.table)
+        found = new_members(members(good, spec), stored, spec)
+        new[spec.table] = materialize(number_members(found, spec, last_id[spec.table], fill_region, keep=(SOURCE_FILE,)), "new-members")
+        dims[spec.table] = stored.unionByName(new[spec.table].drop(SOURCE_FILE))
+    ids = list(star.foreign_keys)
+    facts = flag_facts(lookup_keys(good, dims, star), warehouse.facts_in_blocks(date_blocks(good, dims["dim_date"])), check_stored, star)
+    facts = facts.where(~F.col("_orphan") & ~F.col("_stored"))
     if check_stored:
-        new = materialize(new, "new-facts")
-        first = new.groupBy(*ids).agg(F.min(SOURCE_FILE).alias("_first_file"))
-        new = new.join(first, ids).where(F.col(SOURCE_FILE) == F.col("_first_file"))
-    numbered = materialize(assign_sequential_ids(new, star.fact_key, grain_order(star), last_id),
-                           "numbered-facts")
-    added = {r[0]: r[1] for r in numbered.groupBy(SOURCE_FILE).agg(F.count("*")).collect()}
-    for name in sorted(rows_read):
-        if invalid is not None and name >= invalid:
-            validate_staged(staged.where(F.col(SOURCE_FILE) == F.lit(name)))
-        if name in added:
-            last_id += added[name]
-            warehouse.append(star.fact_table, numbered.where(F.col(SOURCE_FILE) == F.lit(name)), last_id)
-        after_file(name, rows_read[name], added.get(name, 0))
+        facts = materialize(facts, "new-facts")
+        first = facts.groupBy(*ids).agg(F.min(SOURCE_FILE).alias("_first_file"))
+        facts = facts.join(first, ids).where(F.col(SOURCE_FILE) == F.col("_first_file"))
+    numbered = assign_sequential_ids(facts, star.fact_key, grain_order(star), last_id[star.fact_table])
+    new[star.fact_table] = stored_by_file(numbered.select(SOURCE_FILE, *star.fact_schema.names))
+    added = {table: rows_per_file(rows) for table, rows in new.items()}
+
+    def append(table: str, name: str) -> None:
+        if count := added[table].get(name, 0):
+            last_id[table] += count
+            warehouse.append(table, new[table].where(F.col(SOURCE_FILE) == F.lit(name)), last_id[table])
+
+    with ThreadPoolExecutor(max_workers=len(star.dimensions)) as pool:
+        for name in sorted(rows_read):
+            if invalid is not None and name >= invalid:
+                validate_staged(staged.where(F.col(SOURCE_FILE) == F.lit(name)))
+            list(pool.map(append, [spec.table for spec in star.dimensions], [name] * len(star.dimensions)))
+            append(star.fact_table, name)
+            if after_file is not None:
+                after_file(name, rows_read[name], added[star.fact_table].get(name, 0))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestar.config import checkpoint_root, scratch_dir
-from pricestar.model import FEED_COLUMNS, FOOD_PRICE_STAR, LINE_NO, SOURCE_FILE
-from pricestar.operators import analytics, constraints, quality, staging, trends
+from pricestar.model import FEED_COLUMNS, FOOD_PRICE_STAR, LINE_NO, PRICE_COLUMNS, SOURCE_FILE
+from pricestar.operators import analytics, constraints, dependencies, key_hints, quality, staging, trends
 from pricestar.plans import load
 from pricestar.sources import csv_feed
 from pricestar.sources.warehouse import ParquetWarehouse
@@ -143,6 +143,16 @@ def approx_distinct_batch_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_distinct_batch_keys(staging.cleaned_rows(price_reports(spark, folder)))
 
 
+def column_rule_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Exceptions to the rules that the staged feed's text columns nearly keep among each other."""
+    text = [c for c in FEED_COLUMNS if c not in PRICE_COLUMNS]
+    return dependencies.column_rule_exceptions(staged_feed(spark, folder), text)
+
+
+def estimate_stored_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return key_hints.estimate_overlap(staged_feed(spark, folder), stored_view(spark, folder))
+
+
 # --- Checks of the stored warehouse ------------------------------------------------------
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,7 +378,7 @@ def replay_feed_files_in_order(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_over(spark, folder)
     feed = price_reports(spark, folder)
     start = wh.last_id(FOOD_PRICE_STAR.fact_table)
-    load.load_files_in_order(wh, feed)
+    load.load_files_together(wh, feed)
     return appended_view(wh, start)
 
 
@@ -381,6 +391,33 @@ def appended_view(wh: ParquetWarehouse, start: int | None) -> DataFrame:
                                wh.read("dim_commodity"), wh.read("dim_market_type"))
 
 
+def maintain_commodity_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Average prices per commodity, kept through a load of CSV files, a load with revisions and a repair."""
+    from pricestar.plans import maintenance
+    from pricestar.plans.averages import CommodityAverages
+
+    wh = warehouse_over(spark, folder)
+    averages = CommodityAverages(wh, scratch_dir(spark, "commodity-averages"))
+    averages.change(load.load_csv_batch(wh, feed_lines(spark, folder)).facts, None)
+    load.load_with_revisions(wh, price_reports(spark, folder), averages.change)
+    maintenance.deduplicate_warehouse(wh, averages.change)
+    return averages.read()
+
+
+def query_named_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Ask the flat view for averages by its name, after a load that came later than the view."""
+    from pricestar.sources.warehouse import FLAT_VIEW, CatalogWarehouse
+
+    name = f"prices_{uuid.uuid4().hex[:12]}"
+    wh = CatalogWarehouse(spark, name, location=scratch_dir(spark, name))
+    copy_warehouse(warehouse_over(spark, folder), wh)
+    wh.create_view()
+    load.load_feed_batch(wh, price_reports(spark, folder))
+    # SQL's AVG cuts the mean of a decimal(10,2) at six places; more digits leave room to round.
+    return spark.sql(f"SELECT commodity_name, CAST(AVG(CAST(price_kes AS DECIMAL(20,8))) AS DECIMAL(14,6)) AS avg_price_kes "
+                     f"FROM {FLAT_VIEW} GROUP BY commodity_name")
+
+
 # --- Raw CSV feed files --------------------------------------------------------------------
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -484,6 +521,24 @@ def load_to_jdbc_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return report.to_frame(spark)
 
 
+def load_database_generated_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts, in view form, that a load adds to a database that generates its keys.
+
+    The database is an embedded in-memory one, as in :func:`load_to_jdbc_warehouse`.
+    """
+    from pricestar.sources.warehouse import GeneratedKeyWarehouse
+
+    url = f"jdbc:derby:memory:pricestar_{uuid.uuid4().hex[:12]};create=true"
+    wh = GeneratedKeyWarehouse(spark, url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}, text_type=None)
+    wh.create()
+    copy_warehouse(warehouse_over(spark, folder), wh)
+    facts = load.load_with_generated_keys(wh, price_reports(spark, folder))
+    for name in WAREHOUSE_TABLES:
+        if not wh.generates_free_key(name):
+            raise RuntimeError(f"{name} gives a new row a key that is taken")
+    return analytics.star_view(facts, *[wh.read(d.table) for d in FOOD_PRICE_STAR.dimensions])
+
+
 # --- The original loader's behaviour -------------------------------------------------------
 
 def legacy_compatible_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,12 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricestar.model import DATE_DIM, FOOD_PRICE_STAR, StarSpec
+from pricestar.model import DATE_DIM, FOOD_PRICE_STAR, VIEW_COLUMNS, StarSpec
 
 #: Facts are stored and looked up by blocks of this many consecutive date ids.
 DATE_BLOCK_IDS = 32
 DATE_BLOCK = "date_block"
 DATE_ID = DATE_DIM.surrogate_key
+FLAT_VIEW = "food_prices_view"
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -220,12 +221,13 @@ class ParquetWarehouse(Warehouse):
 
 
 class CatalogWarehouse(Warehouse):
-    """Tables in a Spark catalog database, stored as Parquet."""
+    """Tables in a Spark catalog database, stored as Parquet, by default in Spark's warehouse folder."""
 
-    def __init__(self, spark: SparkSession, database: str, star: StarSpec = FOOD_PRICE_STAR):
+    def __init__(self, spark: SparkSession, database: str, star: StarSpec = FOOD_PRICE_STAR, location: str | None = None):
         super().__init__(spark, star)
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        place = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{place}")
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -239,6 +241,17 @@ class CatalogWarehouse(Warehouse):
     def _write(self, table: str, df: DataFrame, mode: str, last_id: int | None = None) -> None:
         df.write.mode(mode).format("parquet").saveAsTable(self.name(table))
 
+    def create_view(self, name: str = FLAT_VIEW, shared: bool = False) -> None:
+        """Let SQL read the flat view, one row per fact with all its members, by name.
+
+        Spark keeps the view's text and no rows, so queries also see what later loads append.  The view
+        belongs to the session, or to the database and all its users if ``shared``.
+        """
+        joins = " ".join(f"JOIN {self.name(d.table)} USING ({d.surrogate_key})" for d in self.star.dimensions)
+        kind, target = ("VIEW", f"`{self.database}`.`{name}`") if shared else ("TEMPORARY VIEW", f"`{name}`")
+        self.spark.sql(f"CREATE OR REPLACE {kind} {target} AS "
+                       f"SELECT {', '.join(VIEW_COLUMNS)} FROM {self.name(self.star.fact_table)} {joins}")
+
 
 class JdbcWarehouse(Warehouse):
     """Tables in a relational database reached over JDBC.
@@ -323,3 +336,62 @@ class JdbcWarehouse(Warehouse):
         loading = f"{table}_{uuid.uuid4().hex[:8]}"
         df.write.jdbc(self.url, loading, properties=props)
         self._move_rows(loading, table)
+
+
+class GeneratedKeyWarehouse(JdbcWarehouse):
+    """Tables in a database that generates the surrogate key of every row inserted without one.
+
+    Other programs can insert rows between loads, as no key is chosen outside the database.  Rows that
+    bring their keys, such as those of a copied warehouse, keep them.
+    """
+
+    TYPES = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.DateType: "DATE"}
+
+    def _column(self, table: str, column: T.StructField) -> str:
+        kind = column.dataType
+        if isinstance(kind, T.StringType):
+            text = self.text_type or "CLOB"
+        elif isinstance(kind, T.DecimalType):
+            text = f"DECIMAL({kind.precision},{kind.scale})"
+        else:
+            text = self.TYPES[type(kind)]
+        key = " GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY" if column.name == self.keys[table] else ""
+        return f'"{column.name}" {text}{key}'
+
+    def _run(self, statement: str) -> None:
+        connection = self._connect()
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
+    def create(self, tables: list[str] | None = None) -> None:
+        for table in tables or list(self.schemas):
+            if not self.exists(table):
+                self._run(f"CREATE TABLE {table} ({', '.join(self._column(table, c) for c in self.schemas[table])})")
+
+    def append(self, table: str, df: DataFrame, last_id: int | None = None) -> None:
+        """Append rows with their keys; the database goes on after the largest."""
+        super().append(table, df, last_id)
+        self._run(f'ALTER TABLE {table} ALTER COLUMN "{self.keys[table]}" RESTART WITH {self.last_id(table) + 1}')
+
+    def insert(self, table: str, df: DataFrame) -> None:
+        """Append rows and let the database choose their keys."""
+        self._write(table, conform(df, T.StructType([c for c in self.schemas[table] if c.name != self.keys[table]])), "append")
+
+    def generates_free_key(self, table: str) -> bool:
+        """Whether a row inserted without a key gets one that no other row has.  The row is taken back."""
+        key, other = self.keys[table], next(c.name for c in self.schemas[table] if c.name != self.keys[table])
+        connection = self._connect()
+        try:
+            connection.setAutoCommit(False)
+            statement = connection.createStatement()
+            statement.executeUpdate(f'INSERT INTO {table} ("{other}") VALUES (NULL)', 1)
+            keys = statement.getGeneratedKeys()
+            keys.next()
+            same = statement.executeQuery(f'SELECT COUNT(*) FROM {table} WHERE "{key}" = {keys.getLong(1)}')
+            same.next()
+            return same.getInt(1) == 1
+        finally:
+            connection.rollback()
+            connection.close()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pricestar.model import FEED_COLUMNS, MISSING_TOKENS
-from pricestar.plans import queries
+from pricestar.model import FEED_COLUMNS, MISSING_TOKENS, REQUIRED_COLUMNS
+from pricestar.plans import load, queries
 from pricestar.sources import csv_feed
 
 
@@ -77,11 +78,13 @@ def test_record_longer_than_header_fails(spark):
         csv_feed.scan_feed_lines(lines_df(spark, rows)).collect()
 
 
-def test_missing_header_columns(spark):
-    rows = [("c.csv", 1, "date,admin1"), ("c.csv", 2, "#"),
+def test_header_problems(spark):
+    rows = [("c.csv", 1, "date,admin1"), ("c.csv", 2, "#"), ("data.csv", 1, "2020-01-15,North"), ("late.csv", 3, "a,b"),
             ("d.csv", 1, ",".join(FEED_COLUMNS)), ("d.csv", 2, "#")]
-    missing = csv_feed.missing_header_columns(lines_df(spark, rows))
-    assert "price" in missing and "date" not in missing and "admin1" not in missing
+    got = {r[0]: (r[1], r[2]) for r in csv_feed.header_problems(lines_df(spark, rows)).collect()}
+    required = sorted(REQUIRED_COLUMNS)
+    assert got == {"c.csv": ("missing column", [c for c in required if c not in ("date", "admin1")]), "d.csv": (None, []),
+                   "data.csv": ("no header", required), "late.csv": ("no header", required)}
 
 
 def write_csv_files(feed_rows, folder):
@@ -174,3 +177,50 @@ def test_prices_and_dates_must_be_plain(spark):
     assert [r[0] for r in good] == [10, 150, 0.5, -3]
     dates = spark.createDataFrame([("2020-01-15\n",), ("2020-01-15",)], "d string").select(is_valid_date("d")).collect()
     assert [r[0] for r in dates] == [False, True]
+
+
+def test_quoted_fields_may_span_lines_and_splits(spark, tmp_path):
+    # Made-up records with line breaks, doubled quotes and stray quotes, in files cut into many splits.
+    rng = random.Random(8)
+    pieces = ["a", "b c", "\n", "\n\n", '""', ",", "x" * 40]
+    expected = []
+    for name in ("f0.csv", "f1.csv"):
+        text, line = "", 1
+        for _ in range(300):
+            fields = ['"' + "".join(rng.choices(pieces, k=rng.randint(1, 6))) + '"' if rng.random() < 0.3
+                      else rng.choice(["plain", 'a 5" pipe', "", "it's"]) for _ in range(4)]
+            record = ",".join(fields)
+            text += record + "\n"
+            expected.append((name, line, next(csv.reader(io.StringIO(record, newline="")))))
+            line += record.count("\n") + 1
+        (tmp_path / name).write_text(text)
+        with open(tmp_path / name, newline="") as whole:
+            assert list(csv.reader(whole)) == [e[2] for e in expected if e[0] == name]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+        lines = csv_feed.read_feed_lines(spark, str(tmp_path))
+        got = lines.select("file_name", "line_no", csv_feed.split_record(F.col("text"))).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_files_of_one_name_keep_their_own_headers(spark, tmp_path):
+    # Made-up files whose columns stand in another order.
+    for folder, text in (("x", "date,market\n#,#\n2020-01-15,Kisu\n"), ("y z", "market,date\n#,#\nGoka,2020-02-15\n")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.csv").write_text(text)
+    (tmp_path / "x" / "b+1 %.csv").write_text("date\n#\n2020-03-15\n")
+    lines = csv_feed.read_feed_lines(spark, [str(tmp_path / "x"), str(tmp_path / "y z")])
+    rows = csv_feed.scan_feed_lines(lines, ["date", "market"]).collect()
+    assert sorted((r["date"], r["market"]) for r in rows) == [("2020-01-15", "Kisu"), ("2020-02-15", "Goka"), ("2020-03-15", None)]
+    assert "b+1 %.csv" in {r["file_name"] for r in rows}
+
+
+@pytest.mark.parametrize("text", ["", "2020-01-15,North,Lake\n"])
+def test_load_names_the_file_without_a_header(spark, tmp_path, text):
+    (tmp_path / "good.csv").write_text(",".join(FEED_COLUMNS) + "\n#\n")
+    (tmp_path / "broken.csv").write_text(text)
+    with pytest.raises(load.FeedError, match="broken.csv: no header"):
+        load.load_csv_batch(None, csv_feed.read_feed_lines(spark, str(tmp_path)))

@@ -63,6 +63,20 @@ def test_bad_rows_are_set_aside(spark, scratch):
     assert [r.market for r in wh.read("dim_location").collect()] == ["Kisu"]
 
 
+def test_load_options_hold_for_rows_set_aside(spark, scratch):
+    rows = [row(3, "15/01/2020", "Kisu", "Maize", "10"), row(4, "30/02/2020", "Kisu", "Maize", "11"),
+            row(5, "2020-01-15", "Kisu", "Beans", "12"), row(6, "16/01/2020", "Kisu", "Maize", "x")]
+    # The feed has a tag line, which is a bad row if no line is to be skipped.
+    for name, options, aside in (
+            ("both", {"tag_line": None, "date_format": "dd/MM/yyyy"}, {2: "#date", 4: "30/02/2020", 5: "2020-01-15", 6: "16/01/2020"}),
+            ("format", {"date_format": "dd/MM/yyyy"}, {4: "30/02/2020", 5: "2020-01-15", 6: "16/01/2020"}),
+            ("tag", {"tag_line": None}, {2: "#date", 3: "15/01/2020", 4: "30/02/2020", 6: "16/01/2020"})):
+        wh, folder = warehouse(spark, scratch, name), str(scratch / f"{name}-aside")
+        report = load.load_with_quarantine(wh, feed(spark, rows), folder, **options)
+        assert report.metrics["facts_added"] == 1
+        assert {r.line_no: r.date for r in spark.read.parquet(folder).collect()} == aside
+
+
 def test_day_first_dates(spark):
     from pricestar.functions.dates import as_feed_date, parse_day
 
