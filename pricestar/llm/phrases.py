@@ -6,6 +6,9 @@ lengths overlap: the corpus is cut into shards that are scanned in a cycle, and
 is counted from the first shard on before which both its parts have reached the
 threshold.  After one full cycle its count is complete.
 
+These counts are kept by hashes, which are small, so two phrases may share one.  That never hides a frequent
+phrase.  A last scan counts the phrases found so by their words.
+
 Which phrases have reached the threshold is told to the tasks by a filter of fixed size, as the
 phrases themselves grow with the corpus.  A crowded filter takes some phrases for frequent that
 aren't; these are counted as well, which costs time but changes no count.
@@ -15,7 +18,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -95,45 +97,64 @@ def holds(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7)) & 1 == 1
 
 
-def distinct(codes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """One start of each distinct phrase among those that begin at ``starts``, and how often it occurs."""
-    ids = codes[starts].astype(np.int64)
-    for place in range(1, length):
-        ids = pa.array(ids << 32 | codes[starts + place]).dictionary_encode().indices.to_numpy().astype(np.int64)
-    counts = np.bincount(ids)
-    example = np.zeros(len(counts), np.int64)
-    example[ids] = starts
-    return example[counts > 0], counts[counts > 0]
+def lengthen(mark: np.ndarray, starts: np.ndarray, codes: np.ndarray, marks: np.ndarray, length: int) -> None:
+    """Turn the marks of phrases of ``length`` words that begin at ``starts`` into those with the next word."""
+    mark[starts] = (mark[starts] ^ (mark[starts] >> np.uint64(29))) * MIXER + marks[codes[starts + length]]
 
 
-def count_active(codes: np.ndarray, marks: np.ndarray, vocabulary: pa.Array, reached: np.ndarray, completed: np.ndarray,
+def count_active(codes: np.ndarray, marks: np.ndarray, reached: np.ndarray, completed: np.ndarray,
                  words_too: bool) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of one encoded text that are active, length by length.
+    """Count the phrases of one encoded text that are active, by their marks, length by length.
 
     Active are phrases whose parts both are in ``reached``, the filter of now, but not both in
-    ``completed``, the filter of one cycle ago.  Single words are active in the first cycle.  ``marks`` has a
-    hash of every word; that of a phrase follows from those of its words.
+    ``completed``, the filter of one cycle ago.  Single words are active in the first cycle.  A mark is a
+    hash; ``marks`` has those of the words.
     """
-    said = codes >= 0
-    now, before = np.zeros(len(codes), bool), np.zeros(len(codes), bool)
-    now[said], before[said] = holds(reached, marks)[codes[said]], holds(completed, marks)[codes[said]]
-    active, mark = said & words_too, marks[codes]
-    words = pc.replace_substring_regex(vocabulary, r"^(?s:.*)\t", "")
+    said, mark = codes >= 0, marks[codes]
+    now, before = said & holds(reached, marks)[codes], said & holds(completed, marks)[codes]
+    active = said & words_too
     for length in range(1, LONGEST + 1):
         # Here now, before and mark tell of the phrases of this length that begin at each place.
-        if active.any():
-            example, counts = distinct(codes, np.flatnonzero(active), length)
-            parts = [words.take(pa.array(codes[example + place])) for place in range(1, length)]
-            phrases = pc.binary_join_element_wise(vocabulary.take(pa.array(codes[example])), *parts, " ")
-            yield pa.RecordBatch.from_arrays([phrases, pa.array(mark[example].view(np.int64)), pa.array(counts)], ["phrase", "mark", "n"])
+        counts = pa.array(mark[active].view(np.int64)).value_counts()
+        yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["mark", "n"])
         both = np.append(now[:-1] & now[1:], False)
         active = both & ~np.append(before[:-1] & before[1:], False)
         starts = np.flatnonzero(both)
-        mark[starts] = (mark[starts] ^ (mark[starts] >> np.uint64(29))) * MIXER + marks[codes[starts + length]]
+        lengthen(mark, starts, codes, marks, length)
         now, before = np.zeros(len(codes), bool), np.zeros(len(codes), bool)
         now[starts], before[starts] = holds(reached, mark[starts]), holds(completed, mark[starts])
 
 
+def distinct(codes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each distinct phrase among those that begin at ``starts``, and how often it occurs."""
+    ids = codes[starts].astype(np.int64)
+    for place in range(1, length):
+        ids = pa.array(ids << 32 | codes[starts + place]).dictionary_encode().indices.to_numpy().astype(np.int64)
+    counts = np.bincount(ids)
+    example = np.zeros(len(counts), np.int64)
+    example[ids] = starts
+    return example[counts > 0], counts[counts > 0]
+
+
+def count_found(codes: np.ndarray, marks: np.ndarray, vocabulary: pa.Array, found: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Count the phrases of one encoded text that the filter ``found`` holds, by their words, and all words of each language."""
+    row = lambda phrases, n: pa.RecordBatch.from_arrays([phrases, pa.array(n).cast(pa.int64())], ["phrase", "n"])
+    said, mark = codes >= 0, marks[codes]
+    languages = pc.replace_substring_regex(vocabulary, r"[^\t]*\z", "").dictionary_encode()
+    yield row(languages.dictionary, np.bincount(languages.indices.to_numpy()[codes[said]], minlength=len(languages.dictionary)))
+    words, kept = pc.replace_substring_regex(vocabulary, r"^(?s:.*)\t", ""), said & holds(found, marks)[codes]
+    for length in range(1, LONGEST + 1):
+        if not kept.any():
+            return
+        example, counts = distinct(codes, np.flatnonzero(kept), length)
+        parts = [words.take(pa.array(codes[example + place])) for place in range(1, length)]
+        yield row(pc.binary_join_element_wise(vocabulary.take(pa.array(codes[example])), *parts, " "), counts)
+        starts = np.flatnonzero(kept[:-1] & kept[1:])
+        lengthen(mark, starts, codes, marks, length)
+        kept = np.zeros(len(codes), bool)
+        kept[starts] = holds(found, mark[starts])
+
+
 def frequent_filter(counts: DataFrame, least: int) -> np.ndarray:
     """The filter of all phrases counted at least ``least`` times; its size is fixed."""
     place = F.col("mark").bitwiseAND(F.lit(FILTER_BITS - 1))
@@ -157,10 +178,9 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     (text.mapInArrow(encode_shards, "shard int, codes binary, marks binary, vocabulary array<string>")
      .write.partitionBy("shard").parquet(encoded))
     shards = spark.read.schema("codes binary, marks binary, vocabulary array<string>, shard int").parquet(encoded)
-    language = F.regexp_extract("phrase", r"^((?s).*)\t", 1).alias("lang")
 
-    # Phrases that are still counted, each with the step in which it was first seen.
-    counts, frequent = spark.createDataFrame([], "phrase string, mark bigint, n bigint, since int"), []
+    # Phrases that are still counted, by their marks, each with the step in which it was first seen.
+    counts = spark.createDataFrame([], "mark bigint, n bigint, since int")
     reached = np.zeros(FILTER_BITS // 8, np.uint8)
     # The filter before each step.  One that is hardly filled compresses to little.
     filters, step = [zlib.compress(reached, 1)], 0
@@ -171,28 +191,35 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch], known=known, words_too=step < SHARDS) -> Iterator[pa.RecordBatch]:
             now, completed = (np.frombuffer(zlib.decompress(f), np.uint8) for f in known.value)
             for batch in batches:
-                for codes, marks, vocabulary in zip(*batch.columns, strict=True):
+                for codes, marks in zip(*batch.columns, strict=True):
                     yield from count_active(np.frombuffer(codes.as_buffer(), "<i4"), np.frombuffer(marks.as_buffer(), "<u8"),
-                                            vocabulary.values, now, completed, words_too)
+                                            now, completed, words_too)
 
-        new = (shards.where(F.col("shard") == step % SHARDS).select("codes", "marks", "vocabulary")
-               .mapInArrow(count, "phrase string, mark bigint, n bigint").withColumn("since", F.lit(step)))
-        counts = stored(counts.unionByName(new).groupBy("phrase").agg(
-            F.first("mark").alias("mark"), F.sum("n").alias("n"), F.min("since").alias("since")), "phrase-counts")
+        new = (shards.where(F.col("shard") == step % SHARDS).select("codes", "marks")
+               .mapInArrow(count, "mark bigint, n bigint").withColumn("since", F.lit(step)))
+        counts = stored(counts.unionByName(new).groupBy("mark").agg(F.sum("n").alias("n"), F.min("since").alias("since")),
+                        "phrase-counts")
         known.destroy()
         reached = reached | frequent_filter(counts, least)
         filters.append(zlib.compress(reached, 1))
-        if step == SHARDS - 1:
-            words = counts.where(~F.col("phrase").contains(" "))
-            totals = stored(words.groupBy(language).agg(F.sum("n").alias("total")), "word-totals")
         # What was first seen a cycle ago has its whole count.
-        whole = F.col("since") <= step - SHARDS + 1
-        frequent.append(counts.where(whole & (F.col("n") >= least)))
-        counts = counts.where(~whole)
+        counts = counts.where(F.col("since") > step - SHARDS + 1)
         step += 1
-    return (reduce(DataFrame.unionByName, frequent, counts.where(F.col("n") >= least))
-            .select(language, F.substring_index("phrase", "\t", -1).alias("phrase"), "n")
-            .withColumn("words", F.size(F.split("phrase", " "))).join(totals, "lang"))
+
+    found = spark.sparkContext.broadcast(filters[step])
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(zlib.decompress(found.value), np.uint8)
+        for batch in batches:
+            for codes, marks, vocabulary in zip(*batch.columns, strict=True):
+                yield from count_found(np.frombuffer(codes.as_buffer(), "<i4"), np.frombuffer(marks.as_buffer(), "<u8"), vocabulary.values, bits)
+
+    exact = (shards.select("codes", "marks", "vocabulary").mapInArrow(count_words, "phrase string, n bigint")
+             .groupBy("phrase").agg(F.sum("n").alias("n")))
+    exact = stored(exact.select(F.regexp_extract("phrase", r"^((?s).*)\t", 1).alias("lang"),
+                                F.substring_index("phrase", "\t", -1).alias("phrase"), "n"), "exact-counts")
+    return (exact.where((F.col("phrase") != "") & (F.col("n") >= least)).withColumn("words", F.size(F.split("phrase", " ")))
+            .join(exact.where("phrase = ''").select("lang", F.col("n").alias("total")), "lang"))
 
 
 def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, most: int = PHRASES_PER_LANGUAGE) -> DataFrame:
