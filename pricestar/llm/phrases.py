@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ NO_LANGUAGE = "und"
 FILTER_BITS, BUCKET_BITS = 1 << 26, 1 << 15
 #: An odd number that spreads the bits of a phrase's hash.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+#: Counts that a task holds at most before it passes them on.
+MOST_HELD = 2_000_000
 #: Parts that the phrases of one language are ranked in before their best are ranked together.
 RANKED_PARTS = 64
 
@@ -155,6 +158,27 @@ def count_found(codes: np.ndarray, marks: np.ndarray, vocabulary: pa.Array, foun
         kept[starts] = holds(found, mark[starts])
 
 
+def added_up(counts: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of a task's texts, as far as ``MOST_HELD`` rows go, so that fewer leave it."""
+    held, rows = [], 0
+    for batch in counts:
+        held.append(batch)
+        rows += len(batch)
+        if rows > MOST_HELD:
+            sums = sum_by(held, key)
+            held, rows = [sums], len(sums)
+            if rows > MOST_HELD // 2:
+                yield sums
+                held, rows = [], 0
+    if rows:
+        yield sum_by(held, key)
+
+
+def sum_by(counts: list[pa.RecordBatch], key: str) -> pa.RecordBatch:
+    sums = pa.Table.from_batches(counts).group_by(key).aggregate([("n", "sum")]).combine_chunks()
+    return pa.RecordBatch.from_arrays([sums[name].combine_chunks() for name in (key, "n_sum")], [key, "n"])
+
+
 def frequent_filter(counts: DataFrame, least: int) -> np.ndarray:
     """The filter of all phrases counted at least ``least`` times; its size is fixed."""
     place = F.col("mark").bitwiseAND(F.lit(FILTER_BITS - 1))
@@ -176,7 +200,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     text = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     encoded = scratch_dir(spark, "phrase-shards")
     (text.mapInArrow(encode_shards, "shard int, codes binary, marks binary, vocabulary array<string>")
-     .write.partitionBy("shard").parquet(encoded))
+     .write.partitionBy("shard").option("compression", "zstd").parquet(encoded))
     shards = spark.read.schema("codes binary, marks binary, vocabulary array<string>, shard int").parquet(encoded)
 
     # Phrases that are still counted, by their marks, each with the step in which it was first seen.
@@ -190,29 +214,29 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
         def count(batches: Iterator[pa.RecordBatch], known=known, words_too=step < SHARDS) -> Iterator[pa.RecordBatch]:
             now, completed = (np.frombuffer(zlib.decompress(f), np.uint8) for f in known.value)
-            for batch in batches:
-                for codes, marks in zip(*batch.columns, strict=True):
-                    yield from count_active(np.frombuffer(codes.as_buffer(), "<i4"), np.frombuffer(marks.as_buffer(), "<u8"),
-                                            now, completed, words_too)
+            counted = (count_active(np.frombuffer(codes.as_buffer(), "<i4"), np.frombuffer(marks.as_buffer(), "<u8"), now, completed, words_too)
+                       for batch in batches for codes, marks in zip(*batch.columns, strict=True))
+            yield from added_up(chain.from_iterable(counted), "mark")
 
         new = (shards.where(F.col("shard") == step % SHARDS).select("codes", "marks")
                .mapInArrow(count, "mark bigint, n bigint").withColumn("since", F.lit(step)))
-        counts = stored(counts.unionByName(new).groupBy("mark").agg(F.sum("n").alias("n"), F.min("since").alias("since")),
-                        "phrase-counts")
+        counts = counts.unionByName(new).groupBy("mark").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
+        # What was first seen a cycle ago has its whole count; if it is too small, the phrase is done with.
+        unfinished = F.col("since") > step - SHARDS + 1
+        counts = stored(counts.where(unfinished | (F.col("n") >= least)), "phrase-counts")
         known.destroy()
         reached = reached | frequent_filter(counts, least)
         filters.append(zlib.compress(reached, 1))
-        # What was first seen a cycle ago has its whole count.
-        counts = counts.where(F.col("since") > step - SHARDS + 1)
+        counts = counts.where(unfinished)
         step += 1
 
     found = spark.sparkContext.broadcast(filters[step])
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(zlib.decompress(found.value), np.uint8)
-        for batch in batches:
-            for codes, marks, vocabulary in zip(*batch.columns, strict=True):
-                yield from count_found(np.frombuffer(codes.as_buffer(), "<i4"), np.frombuffer(marks.as_buffer(), "<u8"), vocabulary.values, bits)
+        counted = (count_found(np.frombuffer(codes.as_buffer(), "<i4"), np.frombuffer(marks.as_buffer(), "<u8"), vocabulary.values, bits)
+                   for batch in batches for codes, marks, vocabulary in zip(*batch.columns, strict=True))
+        yield from added_up(chain.from_iterable(counted), "phrase")
 
     exact = (shards.select("codes", "marks", "vocabulary").mapInArrow(count_words, "phrase string, n bigint")
              .groupBy("phrase").agg(F.sum("n").alias("n")))

@@ -57,6 +57,7 @@ def test_phrases_equal_a_brute_force_count(spark, rows, most):
 
 def test_crowded_filter_changes_no_count(spark, rows, monkeypatch):
     monkeypatch.setattr(phrases, "holds", lambda bits, marks: phrases.np.full(len(marks), bits.any()))
+    monkeypatch.setattr(phrases, "MOST_HELD", 50)
     docs = spark.createDataFrame([(*row, "x", 1) for row in rows[:-1]], SCHEMA)
     got = sorted(tuple(r) for r in phrases.mine_phrases(docs, least=12).collect())
     assert got == brute_force(rows[:-1], 12, 2000)
