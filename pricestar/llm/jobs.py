@@ -21,6 +21,7 @@ PACKED_VOCABULARY, PACKED_END_ID = "word_bpe_49k.json", 1
 FILED_VOCABULARY, FILED_END_ID = "byte_bpe_50k.json", 2
 COUNTED_VOCABULARY, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 RULES_VOCABULARY = "piece_bpe_32k.model"
+WORDS_VOCABULARY = "byte_bpe_50k.json"
 GOOD_SCORE = 0.7
 TOXIC_SCORE = 0.5
 
@@ -46,7 +47,7 @@ def _span_list(spans: Column) -> Column:
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts per known format, their digest, and all spans."""
-    found = table(spark, folder, "documents").select("doc_id", secrets.secrets(F.col("text")).alias("found"))
+    found = table(spark, folder, "documents").select("doc_id", secrets.secrets(F.col("text"), vocabulary(WORDS_VOCABULARY)).alias("found"))
     known = F.filter("found", lambda s: s["kind"] != "novel")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),

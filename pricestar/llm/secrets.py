@@ -2,15 +2,19 @@
 
 Three patterns find credentials of known formats.  Other secrets have no format, but they
 don't compress: a candidate near a word such as "key" or "auth" is measured by the bytes it
-adds when the code around it is compressed with a dictionary of ordinary identifiers.
-Names and paths add little, random strings add nearly what they weigh.
+adds when the text around it is compressed with a dictionary of ordinary words and identifiers.
+Names and paths add little, secrets as much as random text of their length.
 """
 
 from __future__ import annotations
 
+import json
+import random
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import zstandard
@@ -32,48 +36,51 @@ SENSITIVE_WORDS = (b"passw", b"secret", b"token", b"credential", b"private", b"k
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
 #: A side of an assignment inside a candidate, such as the value in NAME=value; "=" may only pad its end.
 SIDE = re.compile(r"[A-Za-z0-9+/_.~-]{16,}(?:=+(?![A-Za-z0-9+/_.~-]))?")
-#: Characters before a candidate in which a sensitive word must stand, and which prime the compressor.
+#: Characters before a candidate in which a sensitive word must stand.
 CONTEXT = 64
-#: Added bytes per character from which a string counts as novel.  Random base64 carries 0.75, hex 0.5.
-MIN_NOVELTY = 0.62
-IDENTIFIERS = """
-    abstract access account action active address admin agent algorithm alias allow amount append application archive
-    argument array assert async attribute author auth await backend base64 batch begin between boolean branch buffer
-    build bytes cache callback cancel catch channel char check child class cleanup client clone close cluster code
-    collection column command commit common compare compile complete component config connect connection console const
-    constant constructor container content context continue controller convert cookie copy count create credentials
-    current cursor customer data database date debug decode default define delete deploy description destination device
-    dictionary directory disable dispatch display document domain double download driver duration element email enable
-    encode encoding encrypt endpoint engine entity entry environment error event example exception execute exists expect
-    export expression extension extract factory false field file filter final finally finish float folder format forward
-    function generate global group handler hash header height host http https identifier image implement import include
-    index info initialize input insert instance integer interface internal invalid item iterator javascript json key
-    keyword label language last length level library license limit line link list listener load local location lock log
-    login long main manager map master match max memory message metadata method min mode model module monitor name
-    namespace network next node none notification null number object offset open operation option order output override
-    package page parameter parent parse partition password path pattern payload payment permission persist pipeline
-    pointer policy pool port position prefix print private process product profile project properties protected protocol
-    provider proxy public query queue random range read receive record redirect reference refresh region register release
-    remote remove rename render repository request require reset resource response result retry return role root route
-    row save schedule schema scope score script search secret security select send sequence server service session set
-    signature size source stack start state static status stop storage store stream string struct style submit subscribe
-    success suffix sum switch sync system table tag target task template temp test text thread throw time timeout timestamp
-    title token total trace transaction transform translate true type undefined union unique update upload url user
-    username utils valid validate value variable verify version view virtual void wait warning width window worker write
-    https://www.example.com/ http://localhost:8080/ /usr/local/bin/ /home/user/ application/json utf-8 get_ set_ is_ has_
-""".encode()
+#: Characters on either side of a candidate that the compressor sees.
+SURROUNDINGS = 256
+LEVEL = 9
+#: Share of the bytes of random text from which a string counts as novel.  Names and paths need 0.4 to 0.8.
+MIN_NOVELTY = 0.87
+#: Beginnings and endings that are as common as words in code and addresses.
+COMMON_PARTS = "https://www. http://localhost:8080/ .example.com/ /usr/local/bin/ /home/user/ .html .json get_ set_ is_ has_"
 
 
 @lru_cache(maxsize=1)
-def compressor() -> zstandard.ZstdCompressor:
-    primer = zstandard.ZstdCompressionDict(b" ".join(IDENTIFIERS.split()), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False, write_dict_id=False)
+def compressor(vocabulary: str) -> zstandard.ZstdCompressor:
+    """A compressor that knows the words of a tokenizer's vocabulary file, the most frequent ones last."""
+    tokens = json.loads(Path(vocabulary).read_text())["model"]["vocab"]
+    words = dict.fromkeys(w for token in sorted(tokens, key=tokens.get) for w in re.findall("[a-z_]{4,}", token.lower()))
+    primer = zstandard.ZstdCompressionDict(" ".join([*reversed(words), COMMON_PARTS]).encode(),
+                                           dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    primer.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=primer, write_content_size=False, write_dict_id=False)
 
 
-def novelty(candidate: str, before: str) -> float:
-    """Compressed bytes that ``candidate`` adds after ``before``, per character."""
-    known, whole = before.encode(), (before + candidate).encode()
-    return (len(compressor().compress(whole)) - len(compressor().compress(known))) / len(candidate)
+def random_like(candidate: str) -> str:
+    """Random text of the same length and kinds of characters, always the same for one candidate."""
+    kinds = [kind for kind in (ascii_lowercase, ascii_uppercase, digits) if not set(kind).isdisjoint(candidate)]
+    return "".join(random.Random(candidate).choices("".join(kinds), k=len(candidate)))
+
+
+def novelty(text: str, start: int, end: int, vocabulary: str) -> float:
+    """Compressed bytes that a candidate adds to the text around it, as a share of what random text adds.
+
+    Other copies of the candidate nearby don't make it less novel.
+    """
+    candidate = text[start:end]
+    # The outermost run may be a part of such a copy.
+    before = re.sub(r"^\S+", "", text[max(0, start - SURROUNDINGS):start]) if start > SURROUNDINGS else text[:start]
+    after = text[end:end + SURROUNDINGS]
+    after = re.sub(r"\S+\Z", "", after) if end + SURROUNDINGS < len(text) else after
+    before, after = before.replace(candidate, ""), after.replace(candidate, "")
+
+    def size(middle: str) -> int:
+        return len(compressor(vocabulary).compress(f"{before}{middle}{after}".encode()))
+
+    known = size("")
+    return (size(candidate) - known) / max(1, size(random_like(candidate)) - known)
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
@@ -83,10 +90,11 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
         yield from sides or [m.span()]
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, vocabulary: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start, then in the order of KINDS.
 
-    A novel span never overlaps one of a known format.
+    A novel span never overlaps one of a known format.  The words of the tokenizer file
+    ``vocabulary`` count as ordinary.
     """
     raw = text.encode().lower()
     spans = []
@@ -102,19 +110,23 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
             while nth < len(known) and known[nth][0] < end:
                 reach = max(reach, known[nth][1])
                 nth += 1
-            if (reach <= start and re.search(r"\d", candidate) and re.search(r"[A-Za-z]", candidate)
+            if (reach <= start and re.search(r"\d|[a-z][A-Z]", candidate) and re.search(r"[A-Za-z]", candidate)
                     and SENSITIVE.search(text, max(0, start - CONTEXT), start)
-                    and novelty(candidate, text[max(0, start - CONTEXT):start]) >= MIN_NOVELTY):
+                    and novelty(text, start, end, vocabulary) >= MIN_NOVELTY):
                 spans.append(("novel", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def secrets(text: Column) -> Column:
-    """The secrets of a text as an array of (kind, start, end); empty for a null or empty text."""
+def secrets(text: Column, vocabulary: str) -> Column:
+    """The secrets of a text as an array of (kind, start, end); empty for a null or empty text.
+
+    Texts are scanned whole at any length and each on its own, so repeated rows give equal
+    results and an empty table an empty one.
+    """
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
     def scan(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        return pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_secrets(t.as_py() or "")]
+        return pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_secrets(t.as_py() or "", vocabulary)]
                          for t in texts], kind)
 
     return scan.asNondeterministic()(text)
