@@ -126,17 +126,18 @@ def cleaned_rows(feed: DataFrame) -> DataFrame:
     return clean_fields(complete_rows(feed))
 
 
-def deduplicate(cleaned: DataFrame) -> DataFrame:
+def deduplicate(cleaned: DataFrame, copies: str | None = None) -> DataFrame:
     """One row per distinct combination of the feed fields, with its first position.
 
-    This is a hash aggregate with map-side partial aggregation, so a row repeated
-    many times is merged before the shuffle.
+    Partial aggregation merges a row that is repeated many times before the shuffle.
+    ``copies`` names a column for the number of rows that each one stands for, if wanted.
     """
     fields = feed_fields(cleaned)
     first = F.min(F.struct(F.col(SOURCE_FILE), F.col(LINE_NO))).alias("_first")
-    return (cleaned.groupBy(*fields).agg(first)
+    counted = [F.count(F.lit(1)).alias(copies)] if copies else []
+    return (cleaned.groupBy(*fields).agg(first, *counted)
             .select(F.col("_first." + SOURCE_FILE).alias(SOURCE_FILE),
-                    F.col("_first." + LINE_NO).alias(LINE_NO), *fields))
+                    F.col("_first." + LINE_NO).alias(LINE_NO), *fields, *([copies] if copies else [])))
 
 
 def extract_and_clean(feed: DataFrame) -> DataFrame:

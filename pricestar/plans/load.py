@@ -4,8 +4,8 @@ Order of work, each step a Spark job over the previous step's stored output:
 
 1. check the required columns against the feed's schema (no job);
 2. stage the batch: skip tag lines, drop incomplete rows, clean, deduplicate,
-   and write the staging table to the checkpoint folder; the read and complete
-   counts are observed on that same scan;
+   and write the staging table to the checkpoint folder with the number of rows that
+   each staged row stands for;
 3. validate the staging table in one aggregate pass: an unreadable date or an
    unstorable price stops the load before any table is written;
 4. load the four dimensions side by side, each appending only its new members;
@@ -23,7 +23,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestar.config import materialize, scratch_dir
@@ -73,7 +73,7 @@ def require_columns(columns: Sequence[str], required: Sequence[str] = REQUIRED_C
 
 @dataclass
 class StagedBatch:
-    """A staged batch and the counts observed while staging it."""
+    """A staged batch, and how many rows were read and complete."""
 
     staged: DataFrame
     rows_read: int
@@ -86,13 +86,11 @@ def stage_batch(feed: DataFrame, tag_line: int | None = TAG_LINE, date_format: s
     if date_format is not None:
         located = located.withColumn("date", as_feed_date("date", date_format))
     fields = feed_fields(located)
-    obs = Observation("feed_rows")
-    read = drop_tag_lines(located, tag_line).observe(
-        obs, F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~any_missing(fields)).alias("rows_complete"))
-    staged = materialize(deduplicate(clean_fields(read.where(~any_missing(fields)))), "staging")
-    counts = obs.get
-    return StagedBatch(staged, int(counts["rows_read"]), int(counts["rows_complete"]))
+    read = drop_tag_lines(located, tag_line)
+    staged = materialize(deduplicate(clean_fields(read.where(~any_missing(fields))), copies="_copies"), "staging")
+    # Both counts are query results, so they stay right when a lost executor's tasks run again.
+    rows_complete = staged.agg(F.sum("_copies")).first()[0] or 0
+    return StagedBatch(staged.drop("_copies"), read.count(), rows_complete)
 
 
 def validation_counts(staged: DataFrame) -> dict[str, int]:
@@ -122,6 +120,8 @@ class LoadReport:
     facts: DataFrame | None = None
     staged: DataFrame | None = None
     facts_by_file: DataFrame | None = None
+    #: Per table, the first and last surrogate key that the load gave out; keep them to be able to undo the load.
+    added_ids: dict[str, tuple[int, int]] = field(default_factory=dict)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The report as (metric, value) rows."""
@@ -143,6 +143,7 @@ def load_staged(warehouse: Warehouse, report: LoadReport, staged: DataFrame, *,
     for spec, loaded in zip(star.dimensions, loads):
         report.dimensions[spec.table] = loaded
         report.metrics[ADDED_METRIC.get(spec.table, f"{spec.table}_added")] = loaded.added
+        report.added_ids[spec.table] = (loaded.start + 1, loaded.start + loaded.added)
     if stop_after_dimensions:
         return report
     dims = {spec.table: warehouse.read(spec.table) for spec in star.dimensions}
@@ -154,6 +155,7 @@ def load_staged(warehouse: Warehouse, report: LoadReport, staged: DataFrame, *,
     if counts["added"]:
         new = flagged.where(~F.col("_orphan") & ~F.col("_stored"))
         warehouse.append(star.fact_table, number_facts(new, start, star), start + counts["added"])
+    report.added_ids[star.fact_table] = (start + 1, start + counts["added"])
     report.metrics.update({
         "facts_resolved": counts["resolved"], "facts_orphaned": counts["orphaned"],
         "facts_already_stored": counts["already_stored"], "facts_added": counts["added"]})

@@ -243,6 +243,16 @@ def food_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return trends.food_price_index(stored_view(spark, folder))
 
 
+def price_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly prices per market with an alert where they stand far above their trend and season."""
+    return trends.price_spikes(stored_view(spark, folder))
+
+
+def price_trend_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The months in which each item's price trend turned, and how fast prices rose in between."""
+    return trends.price_trend_breaks(stored_view(spark, folder))
+
+
 def approx_markets_per_commodity(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_markets_per_commodity(stored_view(spark, folder))
 
@@ -366,6 +376,17 @@ def deduplicate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(FOOD_PRICE_STAR.fact_table)
 
 
+def undo_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after the stored CSV files and then the stored feed were loaded, and the first load was undone."""
+    from pricestar.plans import maintenance
+
+    wh = warehouse_over(spark, folder)
+    first = load.load_csv_batch(wh, feed_lines(spark, folder))
+    load.load_feed_batch(wh, price_reports(spark, folder))
+    maintenance.undo_load(wh, first.added_ids)
+    return wh.read(FOOD_PRICE_STAR.fact_table)
+
+
 def load_feed_with_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The view after a load of the stored feed whose prices replace stored ones."""
     wh = warehouse_over(spark, folder)
@@ -450,7 +471,7 @@ def stream_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
     wh = warehouse_over(spark, folder)
     start = wh.last_id(FOOD_PRICE_STAR.fact_table)
-    stream = feed_stream.read_feed_stream(spark, f"{folder.rstrip('/')}/price_reports.parquet")
+    stream = feed_stream.read_feed_stream(spark, f"{folder.rstrip('/')}/price_reports.parquet", files_per_batch=None)
     query = feed_stream.load_feed_stream(stream, wh, scratch_dir(spark, "feed-stream-checkpoint"),
                                          scratch_dir(spark, "feed-stream-progress"))
     query.awaitTermination()

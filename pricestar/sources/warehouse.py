@@ -86,13 +86,13 @@ class Warehouse:
         """
         self._write(table, conform(df, self.schemas[table]), "append", last_id)
 
-    def overwrite(self, table: str, df: DataFrame) -> None:
+    def overwrite(self, table: str, df: DataFrame, last_id: int | None = None) -> None:
         """Replace a table's rows.
 
         The new rows are checkpointed first, so a table may be rewritten from
-        its own contents.
+        its own contents.  Where storage keeps it, ``last_id`` is the surrogate key after which new ones begin.
         """
-        self._write(table, conform(df, self.schemas[table]).checkpoint(eager=True), "overwrite")
+        self._write(table, conform(df, self.schemas[table]).checkpoint(eager=True), "overwrite", last_id)
 
     def create(self, tables: list[str] | None = None) -> None:
         """Create empty tables that do not exist yet."""
@@ -207,6 +207,10 @@ class ParquetWarehouse(Warehouse):
             ids.append(self._base_last_id[table])
         return max(ids, default=0)
 
+    def overwrite(self, table: str, df: DataFrame, last_id: int | None = None) -> None:
+        """Replace a table's rows.  The old ones stay in their folders, so they can be read meanwhile."""
+        self._write(table, conform(df, self.schemas[table]), "overwrite", last_id)
+
     def _write(self, table: str, df: DataFrame, mode: str, last_id: int | None = None) -> None:
         number = max((load.number for load in self._loads(table)), default=0) + 1
         name = (f"load={number:06d}-{'all' if mode == 'overwrite' else 'add'}-"

@@ -85,3 +85,43 @@ def test_day_first_dates(spark):
     frame = spark.createDataFrame([(t,) for t in texts], "date string")
     got = frame.select("date", parse_day(as_feed_date("date", "dd/MM/yyyy")).cast("string").alias("day")).collect()
     assert {r["date"]: r["day"] for r in got} == texts
+
+
+def tables(wh):
+    return {t: sorted(map(tuple, wh.read(t).collect()), key=repr) for t in wh.schemas}
+
+
+def test_undone_load_leaves_all_else(spark, scratch):
+    # Two made-up loads after a first one; the second uses a market and a day that the undone one brought.
+    wh = warehouse(spark, scratch, "wh")
+    load.load_feed_batch(wh, feed(spark, [row(3, "2020-01-15", "Kisu", "Maize", "10")]))
+    before = tables(wh)
+    bad = feed(spark, [row(3, "2020-01-15", "Kisu", "Maize", "9"), row(4, "2020-01-16", "Goka", "Rice", "11"), row(5, "2020-01-17", "Tana", "Maize", "12")])
+    latest = load.load_feed_batch(wh, bad)
+    first_time = view(wh)
+    for _ in range(2):
+        maintenance.undo_load(wh, latest.added_ids)
+        assert tables(wh) == before
+    undone = load.load_feed_batch(wh, bad)
+    assert view(wh) == first_time
+    maintenance.undo_load(wh, latest.added_ids)  # its ids were not given out again
+    assert view(wh) == first_time
+
+    later = load.load_feed_batch(wh, feed(spark, [row(3, "2020-01-16", "Goka", "Maize", "13"), row(4, "2020-01-16", "Goka", "Rice", "14")]))
+    kept = [tuple(r) for r in later.facts.collect()]
+    members = tables(wh)
+    for _ in range(2):
+        maintenance.undo_load(wh, undone.added_ids)
+        after = tables(wh)
+        assert after["fact_food_prices"] == sorted(before["fact_food_prices"] + kept, key=repr)
+        assert {name for r in after["dim_location"] for name in r} >= {"Kisu", "Goka"}
+        assert all(set(after[t]) <= set(members[t]) for t in after) and "Tana" not in str(after["dim_location"])
+        assert quality.check_foreign_keys(wh.read("fact_food_prices"), {d.table: wh.read(d.table) for d in wh.star.dimensions}).count() == 0
+
+
+def test_counts_of_a_load_cover_copies_and_incomplete_rows(spark):
+    batch = load.stage_batch(feed(spark, [row(3, "2020-01-15", "Kisu", "Maize", "10"), row(4, "2020-01-15", "Kisu", "Maize", "10"),
+                                          row(5, "2020-01-15", "Kisu", None, "10")]))
+    assert (batch.rows_read, batch.rows_complete, batch.staged.count()) == (3, 2, 1)
+    nothing = load.stage_batch(feed(spark, []))
+    assert (nothing.rows_read, nothing.rows_complete, nothing.staged.count()) == (0, 0, 0)
