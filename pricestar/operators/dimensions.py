@@ -30,10 +30,15 @@ def member_columns(spec: DimensionSpec) -> dict[str, Column]:
 
 
 def members(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Distinct natural keys of the batch with their first appearance."""
+    """Distinct natural keys of the batch with their first appearance.
+
+    The first line in each file is a plain number, which Spark aggregates by hashing.  Only one row per
+    key and file is left for the minimum over file names, which takes a sort.
+    """
     cols = member_columns(spec)
     first = F.min(F.struct(F.col(SOURCE_FILE), F.col(LINE_NO))).alias("_first")
     return (staged.select(SOURCE_FILE, LINE_NO, *[c.alias(k) for k, c in cols.items()])
+            .groupBy(*cols, SOURCE_FILE).agg(F.min(LINE_NO).alias(LINE_NO))
             .groupBy(*cols).agg(first)
             .select(*cols, F.col("_first." + SOURCE_FILE).alias(SOURCE_FILE),
                     F.col("_first." + LINE_NO).alias(LINE_NO)))

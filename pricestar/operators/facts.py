@@ -1,9 +1,8 @@
 """Fact loading: resolve the four dimension keys and append facts of new grains.
 
 Lookups are left equi-joins on natural keys, so an unmatched row keeps a null
-id and a key held by several dimension rows gives one fact per match.  The
-dimensions are small next to the facts, so Spark broadcasts them when their
-size statistics allow and falls back to a shuffle join otherwise.
+id and a key held by several dimension rows gives one fact per match.  Loads broadcast
+dimensions of checked size and spread the rows of busy keys where a larger one is shuffled.
 
 A fact is *already stored* when its grain (the four ids) occurs in the stored
 fact table, whatever its prices.  Facts that share a new grain within the batch
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pricestar.functions.dates import day_of
 from pricestar.functions.prices import to_price_kes, to_price_usd
 from pricestar.model import FOOD_PRICE_STAR, LINE_NO, SOURCE_FILE, StarSpec
+from pricestar.operators.busy_keys import look_up
 from pricestar.operators.dimensions import member_columns
 from pricestar.operators.keys import assign_sequential_ids
 from pricestar.sources.warehouse import DATE_BLOCK_IDS
@@ -38,17 +38,18 @@ def with_member_keys(staged: DataFrame, star: StarSpec = FOOD_PRICE_STAR) -> Dat
 
 
 def lookup_keys(staged: DataFrame, dimensions: dict[str, DataFrame],
-                star: StarSpec = FOOD_PRICE_STAR) -> DataFrame:
+                star: StarSpec = FOOD_PRICE_STAR, most_broadcast: int | None = None) -> DataFrame:
     """Add each dimension's surrogate key to the staged rows by left joins, in lookup order.
 
     Unmatched rows keep a null id; a natural key held by several dimension rows
-    multiplies the row.
+    multiplies the row.  With ``most_broadcast``, a dimension of more members is joined with the rows of
+    busy keys spread over tasks; this counts rows first.  Without it, Spark picks the join.
     """
     rows = with_member_keys(staged, star)
     for spec in star.dimensions:
         keys = list(spec.natural_key)
         dim = dimensions[spec.table].select(spec.surrogate_key, *keys)
-        rows = rows.join(dim, keys, "left")
+        rows = rows.join(dim, keys, "left") if most_broadcast is None else look_up(rows, dim, keys, most_broadcast)
     return rows
 
 

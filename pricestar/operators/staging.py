@@ -15,7 +15,9 @@ does not depend on partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,15 +128,55 @@ def cleaned_rows(feed: DataFrame) -> DataFrame:
     return clean_fields(complete_rows(feed))
 
 
-def deduplicate(cleaned: DataFrame, copies: str | None = None) -> DataFrame:
+#: A feed of more files than this is staged without numbering them.
+MOST_NUMBERED_FILES = 100_000
+
+
+class FileNumbers(NamedTuple):
+    """A feed's files numbered by name, so that one BIGINT holds a row's file and line."""
+
+    numbers: DataFrame
+    line_bits: int
+
+
+def survey_files(feed: DataFrame, tag_line: int | None = TAG_LINE) -> tuple[int, FileNumbers | None]:
+    """The rows of a located feed besides tag lines, and its file numbers, from one pass over file and line.
+
+    There are no numbers (None) for too many files, or if a file or line is null or does not fit.
+    """
+    line = F.col(LINE_NO)
+    files = feed.groupBy(SOURCE_FILE).agg(
+        F.count_if(F.lit(True) if tag_line is None else line != tag_line).alias("read"),
+        F.count_if(line.isNull() | (line < 0)).alias("odd"), F.max(LINE_NO).alias("last")).limit(MOST_NUMBERED_FILES + 1).collect()
+    if len(files) > MOST_NUMBERED_FILES:
+        return drop_tag_lines(feed, tag_line).count(), None
+    rows_read, line_bits = sum(f.read for f in files), 63 - max(0, len(files) - 1).bit_length()
+    if any(f[SOURCE_FILE] is None or f.odd or f.last >= 1 << line_bits for f in files):
+        return rows_read, None
+    names = sorted((f[SOURCE_FILE] for f in files), key=str.encode)
+    numbers = feed.sparkSession.createDataFrame(pa.table({
+        SOURCE_FILE: pa.array(names, pa.string()), "_file_no": pa.array(range(len(names)), pa.int64())}))
+    return rows_read, FileNumbers(numbers, line_bits)
+
+
+def deduplicate(cleaned: DataFrame, copies: str | None = None, files: FileNumbers | None = None) -> DataFrame:
     """One row per distinct combination of the feed fields, with its first position.
 
     Partial aggregation merges a row that is repeated many times before the shuffle.
     ``copies`` names a column for the number of rows that each one stands for, if wanted.
+    With the numbers of its ``files``, the feed is aggregated by hashing; a minimum over file names makes Spark sort it.
     """
     fields = feed_fields(cleaned)
-    first = F.min(F.struct(F.col(SOURCE_FILE), F.col(LINE_NO))).alias("_first")
     counted = [F.count(F.lit(1)).alias(copies)] if copies else []
+    if files is not None:
+        position = F.shiftleft("_file_no", files.line_bits).bitwiseOR(F.col(LINE_NO))
+        return (cleaned.join(F.broadcast(files.numbers), SOURCE_FILE)
+                .groupBy(*fields).agg(F.min(position).alias("_first"), *counted)
+                .withColumn("_file_no", F.shiftright("_first", files.line_bits))
+                .join(F.broadcast(files.numbers), "_file_no")
+                .select(SOURCE_FILE, F.col("_first").bitwiseAND(F.lit((1 << files.line_bits) - 1)).alias(LINE_NO),
+                        *fields, *([copies] if copies else [])))
+    first = F.min(F.struct(F.col(SOURCE_FILE), F.col(LINE_NO))).alias("_first")
     return (cleaned.groupBy(*fields).agg(first, *counted)
             .select(F.col("_first." + SOURCE_FILE).alias(SOURCE_FILE),
                     F.col("_first." + LINE_NO).alias(LINE_NO), *fields, *([copies] if copies else [])))
@@ -142,7 +184,8 @@ def deduplicate(cleaned: DataFrame, copies: str | None = None) -> DataFrame:
 
 def extract_and_clean(feed: DataFrame) -> DataFrame:
     """The staging table of a raw feed: located, complete, cleaned, deduplicated."""
-    return deduplicate(cleaned_rows(strip_column_names(with_arrival_order(feed))))
+    located = strip_column_names(with_arrival_order(feed))
+    return deduplicate(cleaned_rows(located), files=survey_files(located)[1])
 
 
 def staged_fields(staged: DataFrame) -> DataFrame:
@@ -249,5 +292,5 @@ __all__ = [
     "any_missing", "clean_fields", "cleaned_rows", "commodity_name_changes", "complete_rows",
     "deduplicate", "drop_tag_lines", "duplicate_rows", "extract_and_clean", "feed_fields",
     "field_null_profile", "file_profile", "incomplete_rows", "parse_price", "preview",
-    "staged_fields", "strip_column_names", "strip_names", "strip_whitespace", "with_arrival_order",
+    "staged_fields", "strip_column_names", "strip_names", "strip_whitespace", "survey_files", "with_arrival_order",
 ]

@@ -33,13 +33,14 @@ from pricestar.model import (
     FOOD_PRICE_STAR, LINE_NO, PRICE_KES_TYPE, PRICE_USD_TYPE, REQUIRED_COLUMNS, SOURCE_FILE,
     StarSpec,
 )
+from pricestar.operators.busy_keys import MOST_BROADCAST_MEMBERS
 from pricestar.operators.dimensions import DimensionLoad, attributes, load_dimension, members, new_members, number_members
 from pricestar.operators.facts import date_blocks, fact_metrics, flag_facts, grain_order, lookup_keys, number_facts
 from pricestar.operators.keys import BUCKET_LINES, assign_sequential_ids
 from pricestar.operators.quality import unloadable_fields
 from pricestar.operators.staging import (
     TAG_LINE, any_missing, clean_fields, cleaned_rows, deduplicate, drop_tag_lines, feed_fields, spread, strip_column_names,
-    strip_names, with_arrival_order,
+    strip_names, survey_files, with_arrival_order,
 )
 from pricestar.sources.warehouse import GeneratedKeyWarehouse, Warehouse
 
@@ -87,10 +88,11 @@ def stage_batch(feed: DataFrame, tag_line: int | None = TAG_LINE, date_format: s
         located = located.withColumn("date", as_feed_date("date", date_format))
     fields = feed_fields(located)
     read = drop_tag_lines(located, tag_line)
-    staged = materialize(deduplicate(clean_fields(read.where(~any_missing(fields))), copies="_copies"), "staging")
+    rows_read, files = survey_files(located, tag_line)
+    staged = materialize(deduplicate(clean_fields(read.where(~any_missing(fields))), "_copies", files), "staging")
     # Both counts are query results, so they stay right when a lost executor's tasks run again.
     rows_complete = staged.agg(F.sum("_copies")).first()[0] or 0
-    return StagedBatch(staged.drop("_copies"), read.count(), rows_complete)
+    return StagedBatch(staged.drop("_copies"), rows_read, rows_complete)
 
 
 def validation_counts(staged: DataFrame) -> dict[str, int]:
@@ -148,7 +150,7 @@ def load_staged(warehouse: Warehouse, report: LoadReport, staged: DataFrame, *,
         return report
     dims = {spec.table: warehouse.read(spec.table) for spec in star.dimensions}
     stored = warehouse.facts_in_blocks(date_blocks(staged, dims["dim_date"]))
-    flagged = materialize(flag_facts(lookup_keys(staged, dims, star), stored, check_stored, star),
+    flagged = materialize(flag_facts(lookup_keys(staged, dims, star, MOST_BROADCAST_MEMBERS), stored, check_stored, star),
                           "flagged-facts")
     counts = fact_metrics(flagged)
     start = warehouse.last_id(star.fact_table)
@@ -243,14 +245,15 @@ def load_csv_batch(warehouse: Warehouse, lines: DataFrame, **options) -> LoadRep
 
     The required columns are checked against every file's cleaned header before
     any record is read, and the error names the first files at fault; the records then load as one batch, the file name
-    serving as source file.
+    serving as source file.  The feed's fields are the columns that all files name, so a file may lack any
+    column that isn't required, and one that the warehouse doesn't store still tells rows apart.
     """
     from pricestar.sources import csv_feed
 
     bad = csv_feed.header_problems(lines).where("problem IS NOT NULL").orderBy(csv_feed.FILE_NAME).limit(5).collect()
     if bad:
         raise FeedError("; ".join(f"{name}: {problem} ({', '.join(columns)})" for name, problem, columns in bad))
-    return load_feed_batch(warehouse, csv_feed.as_feed(csv_feed.scan_feed_lines(lines)), **options)
+    return load_feed_batch(warehouse, csv_feed.as_feed(csv_feed.scan_feed_lines(lines, csv_feed.shared_columns(lines))), **options)
 
 
 def load_sound_files(warehouse: Warehouse, lines: DataFrame, **options) -> DataFrame:
@@ -386,7 +389,8 @@ def load_files_together(warehouse: Warehouse, feed: DataFrame, after_file: Calla
         new[spec.table] = materialize(number_members(found, spec, last_id[spec.table], fill_region, keep=(SOURCE_FILE,)), "new-members")
         dims[spec.table] = stored.unionByName(new[spec.table].drop(SOURCE_FILE))
     ids = list(star.foreign_keys)
-    facts = flag_facts(lookup_keys(good, dims, star), warehouse.facts_in_blocks(date_blocks(good, dims["dim_date"])), check_stored, star)
+    facts = flag_facts(lookup_keys(good, dims, star, MOST_BROADCAST_MEMBERS),
+                       warehouse.facts_in_blocks(date_blocks(good, dims["dim_date"])), check_stored, star)
     facts = facts.where(~F.col("_orphan") & ~F.col("_stored"))
     if check_stored:
         facts = materialize(facts, "new-facts")

@@ -224,3 +224,10 @@ def test_load_names_the_file_without_a_header(spark, tmp_path, text):
     (tmp_path / "broken.csv").write_text(text)
     with pytest.raises(load.FeedError, match="broken.csv: no header"):
         load.load_csv_batch(None, csv_feed.read_feed_lines(spark, str(tmp_path)))
+
+
+def test_fields_are_the_columns_that_all_files_name(spark):
+    required = "date,admin1,admin2,market,category,commodity,unit,pricetype,price,usdprice"
+    lines = lines_df(spark, [("a.csv", 1, f"note,{required},Price,,line_no,extra"), ("b.csv", 1, f"{required}, note ,PRICE,,line_no")])
+    assert csv_feed.shared_columns(lines) == ["date", "note", *required.split(",")[1:]]
+    assert csv_feed.shared_columns(lines.where("line_no > 1")) == list(csv_feed.FEED_COLUMNS)
