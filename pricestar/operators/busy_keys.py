@@ -33,9 +33,11 @@ def busy_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     return counts.where(F.col("_rows") > piece).select(*keys, F.ceil(F.col("_rows") / piece).alias("_pieces"))
 
 
-def look_up(rows: DataFrame, members: DataFrame, keys: Sequence[str],
-            most_broadcast: int = MOST_BROADCAST_MEMBERS) -> DataFrame:
-    """Left join of located ``rows`` to ``members`` on ``keys``, with no task holding all rows of a busy key.
+def look_up(rows: DataFrame, members: DataFrame, keys: Sequence[str], most_broadcast: int = MOST_BROADCAST_MEMBERS,
+            position: Sequence[str] = (SOURCE_FILE, LINE_NO)) -> DataFrame:
+    """Left join of ``rows`` to ``members`` on ``keys``, with no task holding all rows of a busy key.
+
+    ``position`` names columns that tell the rows of one key apart.
 
     Returns what ``rows.join(members, keys, "left")`` does: a row without a member stays, with nulls, and
     a key held by several members gives one row for each.
@@ -44,11 +46,11 @@ def look_up(rows: DataFrame, members: DataFrame, keys: Sequence[str],
     if members.limit(most_broadcast + 1).count() <= most_broadcast:
         return rows.join(F.broadcast(members), keys, "left")
     busy = F.broadcast(busy_keys(rows, keys, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    position = F.xxhash64(SOURCE_FILE, LINE_NO)
+    place = F.xxhash64(*position)
     no_key = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
     # Rows with a null in their key match nothing, so any piece will do.
     dealt = (rows.join(busy, keys, "left")
-             .withColumn("_piece", F.when(no_key, position).otherwise(F.pmod(position, F.coalesce("_pieces", F.lit(1)))))
+             .withColumn("_piece", F.when(no_key, place).otherwise(F.pmod(place, F.coalesce("_pieces", F.lit(1)))))
              .drop("_pieces"))
     repeated = (members.join(busy, keys, "left")
                 .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_pieces", F.lit(1)) - 1)))
