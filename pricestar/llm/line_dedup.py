@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricestar.llm.tables import stored
+from pricestar.operators.busy_keys import look_up
 
 MIN_SITES = 10
 #: A document that would lose more than this share of its text is a copy, not a page
 #: with boilerplate.  It stays whole, for near-duplicate removal to decide on.
 MOST_LOST = 0.5
+#: Keys of boilerplate lines that may be broadcast (under 100 MB).
+MOST_LINES = 2_000_000
 SKETCH_LOG_K = 10
 #: Six standard errors of a sketch with 2**SKETCH_LOG_K registers.
 SKETCH_ERROR = 6 * 1.04 / 2 ** (SKETCH_LOG_K / 2)
@@ -56,8 +59,10 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, most_lost: f
     numbered = F.transform(lines, lambda line, i: F.struct(line_key(line).alias("line"), i.alias("at"), F.length(line).alias("size")))
     # Rows are joined by hashes of what was read, as ids may repeat.
     row_key = F.struct(F.xxhash64("doc_id", "text"), F.hash("text"))
-    found = (docs.select(row_key.alias("row_key"), F.length("text").alias("n_chars"), F.explode(numbered).alias("l"))
-             .select("row_key", "n_chars", "l.*").join(boilerplate_lines(docs, min_sites), "line")
+    boilerplate = stored(boilerplate_lines(docs, min_sites).withColumn("shared", F.lit(True)), "boilerplate")
+    own = (docs.select(row_key.alias("row_key"), F.length("text").alias("n_chars"), F.explode(numbered).alias("l"))
+           .select("row_key", "n_chars", "l.*").where("line IS NOT NULL"))
+    found = (look_up(own, boilerplate, ["line"], MOST_LINES, position=("row_key", "at")).where("shared")
              .groupBy("row_key", "n_chars").agg(F.collect_set(F.struct("at", "size")).alias("hits")))
     lost = F.aggregate("hits", F.lit(0).cast("bigint"), lambda total, hit: total + hit["size"])
     found = found.where(lost <= most_lost * F.col("n_chars")).select("row_key", F.col("hits.at").alias("drop"))
