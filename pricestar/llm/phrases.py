@@ -120,12 +120,13 @@ def count_active(codes: np.ndarray, marks: np.ndarray, reached: np.ndarray, comp
         # Here now, before and mark tell of the phrases of this length that begin at each place.
         counts = pa.array(mark[active].view(np.int64)).value_counts()
         yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["mark", "n"])
-        both = np.append(now[:-1] & now[1:], False)
-        active = both & ~np.append(before[:-1] & before[1:], False)
+        both, both_before = (np.append(held[:-1] & held[1:], False) for held in (now, before))
+        active = both & ~both_before
         starts = np.flatnonzero(both)
         lengthen(mark, starts, codes, marks, length)
         now, before = np.zeros(len(codes), bool), np.zeros(len(codes), bool)
-        now[starts], before[starts] = holds(reached, mark[starts]), holds(completed, mark[starts])
+        # A phrase that the filter took for frequent before its parts were so counts only from then on.
+        now[starts], before[starts] = holds(reached, mark[starts]), both_before[starts] & holds(completed, mark[starts])
 
 
 def distinct(codes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import cloudpickle
 
 from pricestar.llm import phrases
 
@@ -63,6 +64,24 @@ def test_crowded_filter_changes_no_count(spark, rows, monkeypatch):
     assert got == brute_force(rows[:-1], 12, 2000)
 
 
+@pytest.fixture
+def changed_in_workers():
+    """Send the module itself to the workers, so that they see what a test changed in it."""
+    cloudpickle.register_pickle_by_value(phrases)
+    yield
+    cloudpickle.unregister_pickle_by_value(phrases)
+
+
+@pytest.mark.parametrize("every", [2, 5])
+def test_phrases_taken_for_frequent_too_early_change_no_count(spark, rows, monkeypatch, changed_in_workers, every):
+    holds = phrases.holds
+    # As soon as the filter holds anything, some phrases seem to be in it that aren't.
+    monkeypatch.setattr(phrases, "holds", lambda bits, marks: holds(bits, marks) | ((marks >> 40) % every == 0) & bits.any())
+    docs = spark.createDataFrame([(*row, "x", 1) for row in rows[:-1]], SCHEMA).coalesce(1)
+    got = sorted(tuple(r) for r in phrases.mine_phrases(docs, least=12).collect())
+    assert got == brute_force(rows[:-1], 12, 2000)
+
+
 @pytest.mark.parametrize("rows", [[], [("en", None, "x", 1), (None, " .", "x", 1)]])
 def test_no_words_give_no_phrases(spark, rows):
     assert phrases.mine_phrases(spark.createDataFrame(rows, SCHEMA)).count() == 0
