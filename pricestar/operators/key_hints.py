@@ -68,7 +68,8 @@ def suggest_locations(staged: DataFrame, dim_location: DataFrame) -> DataFrame:
     batch = staged.groupBy(*keys).agg(F.count("*").alias("staged_rows")).join(dim_location, keys, "left_anti")
     mine = batch.select("staged_rows", F.array(*keys).alias("batch_key"), F.explode(signatures(keys)).alias("signature"))
     theirs = dim_location.select("location_id", F.array(*keys).alias("stored_key"), F.explode(signatures(keys)).alias("signature"))
-    pairs = mine.join(theirs, "signature").drop("signature").distinct()
+    # A key has hundreds of signatures, which Spark's size estimate leaves out, so it would broadcast them all.
+    pairs = mine.join(theirs.hint("merge"), "signature").drop("signature").distinct()
     errors = sum((F.levenshtein(F.col("batch_key")[i], F.col("stored_key")[i]) for i in range(len(keys))), F.lit(0))
     nearest = F.min("distance").over(Window.partitionBy("batch_key"))
     return (pairs.withColumn("distance", errors).where(F.col("distance") <= MOST_ERRORS).withColumn("_nearest", nearest)

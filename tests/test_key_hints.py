@@ -49,6 +49,14 @@ def test_suggestions_equal_a_comparison_of_all_pairs(spark):
     assert expected and {(tuple(r[0]), r[1], tuple(r[2]), r[3], r[4]) for r in got.collect()} == expected
 
 
+def test_signatures_are_not_broadcast(spark, scratch):
+    columns = "location_id long, admin1 string, admin2 string, market string"
+    spark.createDataFrame([(1, "North", "Lake", "Kisu")], columns).write.parquet(str(scratch / "places"))
+    places = spark.read.parquet(str(scratch / "places"))
+    plan = key_hints.suggest_locations(places.drop("location_id"), places)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [signature" in plan
+
+
 def test_column_rules_equal_a_count_of_all_pairs(spark):
     # Made-up rows: b follows a, but for one row in 200; c follows nothing; d is constant.
     rng = random.Random(3)
