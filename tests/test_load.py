@@ -100,6 +100,20 @@ def test_numbered_files_change_no_position(spark, sf_small):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_only_rows_with_repeats_are_compared_whole(spark, monkeypatch):
+    rows = [row(3, "2020-01-15", "Kisu", "Maize", "10", "b.csv"), row(4, "2020-01-15", "Kisu", "Maize", "10", "a.csv"),
+            row(5, "2020-01-15", "Goka", "Maize", "10", "a.csv"), row(6, "2020-01-15", "Kisu", "Maize", "11", "a.csv")]
+    cleaned = staging.cleaned_rows(feed(spark, rows))
+    expected = {("a.csv", 4, "Kisu", 2), ("a.csv", 5, "Goka", 1), ("a.csv", 6, "Kisu", 1)}
+    for most, compared in ((10, [3, 4]), (0, [3, 4, 5, 6])):
+        monkeypatch.setattr(staging, "MOST_REPEATED", most)
+        single, several = staging.split_repeats(cleaned, staging.feed_fields(cleaned))
+        assert sorted(r.line_no for r in several.collect()) == compared
+        assert sorted(r.line_no for r in single.collect()) == sorted({3, 4, 5, 6} - set(compared))
+        got = staging.deduplicate(cleaned, "copies").select(SOURCE_FILE, LINE_NO, "market", "copies").collect()
+        assert {tuple(r) for r in got} == expected and len(got) == 3
+
+
 @pytest.mark.parametrize("odd", [{SOURCE_FILE: None}, {LINE_NO: -1}, {LINE_NO: 1 << 62}])
 def test_positions_that_fit_no_number_are_compared_as_they_are(spark, odd):
     rows = [row(3, "2020-01-15", "Kisu", "Maize", "10", "b.csv"), row(3, "2020-01-15", "Kisu", "Maize", "10", "a.csv")]
