@@ -78,6 +78,14 @@ def test_record_longer_than_header_fails(spark):
         csv_feed.scan_feed_lines(lines_df(spark, rows)).collect()
 
 
+def test_lines_are_not_shuffled_to_find_their_header(spark):
+    # Made-up lines of one file.
+    lines = lines_df(spark, [("a.csv", 1, "date,price"), ("a.csv", 2, "#date,#value"), ("a.csv", 3, "2020-01-15,5")])
+    scanned = csv_feed.scan_feed_lines(lines, ["date", "price"])
+    assert [tuple(r) for r in scanned.collect()] == [("a.csv", 3, "2020-01-15", "5")]
+    assert "SortMergeJoin" not in scanned._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_header_problems(spark):
     rows = [("c.csv", 1, "date,admin1"), ("c.csv", 2, "#"), ("data.csv", 1, "2020-01-15,North"), ("late.csv", 3, "a,b"),
             ("d.csv", 1, ",".join(FEED_COLUMNS)), ("d.csv", 2, "#")]
