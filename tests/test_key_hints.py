@@ -75,6 +75,17 @@ def test_column_rules_equal_a_count_of_all_pairs(spark):
     assert got == expected and {(g[0], g[1]) for g in got} == {("a", "b")}
 
 
+def test_only_pairs_near_a_rule_are_counted_over_all_rows(spark, monkeypatch):
+    stored = {}
+    keep = dependencies.materialize
+    monkeypatch.setattr(dependencies, "materialize", lambda df, purpose: stored.setdefault(purpose, keep(df, purpose)))
+    frame = spark.createDataFrame([(str(i % 7), str(i % 7 // 2) if i != 9 else "odd", str(i % 11)) for i in range(6000)],
+                                  "a string, b string, c string")
+    got = [tuple(r) for r in dependencies.column_rule_exceptions(frame, list("abc")).collect()]
+    assert got == [("a", "b", "2", ["1", "odd"], 1)]
+    assert {tuple(r) for r in stored["column-pairs"].select("a", "b").distinct().collect()} == {("a", "b")}
+
+
 def test_samples_are_shown_only_where_nothing_matches(spark, scratch):
     staged = feed(spark, [row(5, "2020-01-15", "Kisu", "Rice", "1"), row(3, "2020-01-16", "Goka", "Maize", "1")]).where("line_no > 2")
     dims = {"dim_date": "date_id long, date_value date", "dim_location": "location_id long, admin1 string, admin2 string, market string",
