@@ -86,6 +86,14 @@ def test_lines_are_not_shuffled_to_find_their_header(spark):
     assert "SortMergeJoin" not in scanned._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_columns_are_located_once_per_file(spark):
+    # Made-up lines of one file.
+    lines = lines_df(spark, [("a.csv", 1, "date,price"), ("a.csv", 2, "#date,#value"), ("a.csv", 3, "2020-01-15,NA")])
+    scanned = csv_feed.scan_feed_lines(lines, ["price", "unit", "date"])
+    assert "array_position" not in scanned._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in scanned.collect()] == [("a.csv", 3, None, None, "2020-01-15")]
+
+
 def test_header_problems(spark):
     rows = [("c.csv", 1, "date,admin1"), ("c.csv", 2, "#"), ("data.csv", 1, "2020-01-15,North"), ("late.csv", 3, "a,b"),
             ("d.csv", 1, ",".join(FEED_COLUMNS)), ("d.csv", 2, "#")]
