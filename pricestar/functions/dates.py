@@ -22,7 +22,7 @@ def _col(c: Column | str) -> Column:
 def parse_day(c: Column | str) -> Column:
     """The day of a feed date, or null when the text is not a valid date."""
     c = _col(c)
-    return F.when(c.rlike(_DATE_TEXT), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    return F.when(c.rlike(_DATE_TEXT), F.substring(c, 1, 10).try_cast("date"))
 
 
 def as_feed_date(c: Column | str, date_format: str) -> Column:
@@ -50,7 +50,5 @@ def day_of(c: Column | str) -> Column:
     the executor that meets the bad value.
     """
     c = _col(c)
-    day = parse_day(c)
-    return F.when(day.isNotNull(), day).otherwise(
-        F.raise_error(F.concat(F.lit("unreadable feed date: "), F.coalesce(c, F.lit("NULL"))))
-    ).cast("date")
+    error = F.raise_error(F.concat(F.lit("unreadable feed date: "), F.coalesce(c, F.lit("NULL"))))
+    return F.coalesce(parse_day(c), error.cast("date"))

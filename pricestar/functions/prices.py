@@ -33,11 +33,8 @@ def is_storable_price(c: Column | str, dtype: T.DecimalType) -> Column:
 
 
 def _strict(c: Column, dtype: T.DecimalType, name: str) -> Column:
-    value = storable(c, dtype)
-    return F.when(c.isNull() | value.isNotNull(), value).otherwise(
-        F.raise_error(F.concat(F.lit(f"{name} cannot be stored as {dtype.simpleString()}: "),
-                               c.cast("string")))
-    ).cast(dtype)
+    error = F.raise_error(F.concat(F.lit(f"{name} cannot be stored as {dtype.simpleString()}: "), c.cast("string")))
+    return F.when(c.isNotNull(), F.coalesce(storable(c, dtype), error.cast(dtype)))
 
 
 def to_price_kes(c: Column | str) -> Column:

@@ -67,12 +67,13 @@ def fact_measures(rows: DataFrame, star: StarSpec = FOOD_PRICE_STAR) -> list[Col
 
 
 def flag_facts(looked_up: DataFrame, stored_facts: DataFrame, check_stored: bool = True,
-               star: StarSpec = FOOD_PRICE_STAR) -> DataFrame:
+               star: StarSpec = FOOD_PRICE_STAR, days: DataFrame | None = None) -> DataFrame:
     """Resolved facts with ``_orphan`` and ``_stored`` flags and their order columns.
 
     ``stored_facts`` may be any part of the fact table that holds the batch's days.  It is first cut to those days (a broadcast semi join
     on a set bounded by the calendar), then reduced to its distinct grains, so
-    history outside the batch never reaches the shuffle.
+    history outside the batch never reaches the shuffle.  ``days`` are the batch's date ids, from :func:`batch_days`;
+    without them, all keys are looked up once more to find them.
     """
     ids = list(star.foreign_keys)
     facts = looked_up.select(SOURCE_FILE, LINE_NO, *ids, *fact_measures(looked_up, star))
@@ -82,9 +83,10 @@ def flag_facts(looked_up: DataFrame, stored_facts: DataFrame, check_stored: bool
     facts = facts.withColumn("_orphan", orphan)
     if not check_stored:
         return facts.withColumn("_stored", F.lit(False))
-    batch_days = facts.where(F.col("date_id").isNotNull()).select("date_id").distinct()
+    if days is None:
+        days = facts.where(F.col("date_id").isNotNull()).select("date_id").distinct()
     stored_grains = (stored_facts.select(*ids)
-                     .join(F.broadcast(batch_days), "date_id", "left_semi")
+                     .join(F.broadcast(days), "date_id", "left_semi")
                      .distinct()
                      .withColumn("_stored", F.lit(True)))
     return (facts.join(stored_grains, ids, "left")
@@ -109,8 +111,12 @@ def fact_metrics(flagged: DataFrame) -> dict[str, int]:
             "added": resolved - orphaned - stored}
 
 
-def date_blocks(staged: DataFrame, dim_date: DataFrame) -> list[int]:
-    """The blocks of date ids that a batch touches; the calendar bounds how many there are."""
-    days = staged.select(day_of("date").alias("date_value")).distinct()
-    block = F.floor(F.col("date_id") / DATE_BLOCK_IDS)
-    return [r[0] for r in days.join(dim_date, "date_value").select(block).distinct().collect()]
+def batch_days(staged: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The date ids of a batch's days; each date text is parsed once, not once per row."""
+    days = staged.select("date").distinct().select(day_of("date").alias("date_value"))
+    return days.join(dim_date, "date_value").select("date_id").distinct()
+
+
+def date_blocks(days: DataFrame) -> list[int]:
+    """The blocks in which date ids lie; the calendar bounds how many there are."""
+    return [r[0] for r in days.select(F.floor(F.col("date_id") / DATE_BLOCK_IDS)).distinct().collect()]

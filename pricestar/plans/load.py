@@ -35,12 +35,12 @@ from pricestar.model import (
 )
 from pricestar.operators.busy_keys import MOST_BROADCAST_MEMBERS
 from pricestar.operators.dimensions import DimensionLoad, attributes, load_dimension, members, new_members, number_members
-from pricestar.operators.facts import date_blocks, fact_metrics, flag_facts, grain_order, lookup_keys, number_facts
+from pricestar.operators.facts import batch_days, date_blocks, fact_metrics, flag_facts, grain_order, lookup_keys, number_facts
 from pricestar.operators.keys import BUCKET_LINES, assign_sequential_ids
 from pricestar.operators.quality import unloadable_fields
 from pricestar.operators.staging import (
-    TAG_LINE, any_missing, clean_fields, cleaned_rows, deduplicate, drop_tag_lines, feed_fields, split_repeats, spread,
-    strip_column_names, strip_names, survey_files, with_arrival_order,
+    TAG_LINE, any_missing, clean_fields, cleaned_rows, deduplicate, drop_tag_lines, feed_fields, has_locators, split_repeats,
+    spread, strip_column_names, strip_names, survey_files, with_arrival_order,
 )
 from pricestar.sources.warehouse import GeneratedKeyWarehouse, Warehouse
 
@@ -84,12 +84,14 @@ class StagedBatch:
 def stage_batch(feed: DataFrame, tag_line: int | None = TAG_LINE, date_format: str | None = None) -> StagedBatch:
     """Stage a raw feed and store the staging table, counting read and complete rows."""
     located = spread(strip_column_names(with_arrival_order(feed)))
+    if not has_locators(feed):
+        located = materialize(located, "arrived-rows")  # fixes the positions
     if date_format is not None:
         located = located.withColumn("date", as_feed_date("date", date_format))
     fields = feed_fields(located)
     read = drop_tag_lines(located, tag_line)
     rows_read, files = survey_files(located, tag_line)
-    staged = materialize(deduplicate(clean_fields(read.where(~any_missing(fields))), "_copies", files), "staging")
+    staged = deduplicate(clean_fields(read.where(~any_missing(fields))), "_copies", files, store=True)
     # Both counts are query results, so they stay right when a lost executor's tasks run again.
     rows_complete = staged.agg(F.sum("_copies")).first()[0] or 0
     return StagedBatch(staged.drop("_copies"), rows_read, rows_complete)
@@ -149,9 +151,9 @@ def load_staged(warehouse: Warehouse, report: LoadReport, staged: DataFrame, *,
     if stop_after_dimensions:
         return report
     dims = {spec.table: warehouse.read(spec.table) for spec in star.dimensions}
-    stored = warehouse.facts_in_blocks(date_blocks(staged, dims["dim_date"]))
-    flagged = materialize(flag_facts(lookup_keys(staged, dims, star, MOST_BROADCAST_MEMBERS), stored, check_stored, star),
-                          "flagged-facts")
+    days = batch_days(staged, dims["dim_date"])
+    flagged = materialize(flag_facts(lookup_keys(staged, dims, star, MOST_BROADCAST_MEMBERS),
+                                     warehouse.facts_in_blocks(date_blocks(days)), check_stored, star, days), "flagged-facts")
     counts = fact_metrics(flagged)
     start = warehouse.last_id(star.fact_table)
     if counts["added"]:
@@ -357,7 +359,7 @@ def stage_each_file(located: DataFrame) -> DataFrame:
     """Stage the files of a feed in one pass, with repeats merged within each file only."""
     names = [SOURCE_FILE, *feed_fields(located)]
     single, several = split_repeats(cleaned_rows(located), names)
-    return materialize(single.unionByName(several.groupBy(*names).agg(F.min(LINE_NO).alias(LINE_NO))), "staging")
+    return single.unionByName(materialize(several.groupBy(*names).agg(F.min(LINE_NO).alias(LINE_NO)), "merged-rows"))
 
 
 #: The column that tells which file, in name order, a row to be appended belongs to.
@@ -399,8 +401,9 @@ def load_files_together(warehouse: Warehouse, feed: DataFrame, after_file: Calla
         done = dict(zip(tables, pool.map(prepare_members, star.dimensions), strict=False))
     prepared, dims = {t: appends for t, (appends, _) in done.items()}, {t: rows for t, (_, rows) in done.items()}
     ids = list(star.foreign_keys)
-    facts = flag_facts(lookup_keys(good, dims, star, MOST_BROADCAST_MEMBERS),
-                       warehouse.facts_in_blocks(date_blocks(good, dims["dim_date"])), check_stored, star)
+    days = batch_days(good, dims["dim_date"])
+    facts = flag_facts(lookup_keys(good, dims, star, MOST_BROADCAST_MEMBERS), warehouse.facts_in_blocks(date_blocks(days)),
+                       check_stored, star, days)
     facts = facts.where(~F.col("_orphan") & ~F.col("_stored"))
     if check_stored:
         facts = materialize(facts, "new-facts")

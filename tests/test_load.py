@@ -7,9 +7,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from pricestar.config import materialize
 from pricestar.model import FOOD_PRICE_STAR, LINE_NO, SOURCE_FILE
 from pricestar.operators import analytics, staging
 from pricestar.operators.busy_keys import look_up
+from pricestar.operators.facts import batch_days, date_blocks
 from pricestar.plans import load, queries
 from pricestar.sources.warehouse import ParquetWarehouse
 from tests.rowcompare import as_multiset
@@ -114,6 +116,30 @@ def test_only_rows_with_repeats_are_compared_whole(spark, monkeypatch):
         assert {tuple(r) for r in got} == expected and len(got) == 3
 
 
+def test_rows_without_a_repeat_are_stored_once(spark, monkeypatch):
+    rows = [row(3 + i, "2020-01-15", f"Market {i}", "Maize", "10") for i in range(20)]
+    written = []
+
+    def counted(df, purpose):
+        stored = materialize(df, purpose)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(staging, "materialize", counted)
+    monkeypatch.setattr(load, "materialize", counted)
+    batch = load.stage_batch(feed(spark, [*rows, row(99, "2020-01-15", "Market 0", "Maize", "10")]))
+    assert (batch.rows_complete, batch.staged.count()) == (21, 20)
+    # All 21 rows once, the hash of the repeated one and what its copies were merged into.
+    assert sum(written) == 23
+
+
+def test_days_of_a_batch_are_parsed_once_per_text(spark):
+    staged = spark.range(1000).select(F.lit("2020-01-15 08:30").alias("date")).union(spark.createDataFrame([("2020-02-15",)], "date string"))
+    dates = spark.sql("SELECT 40L AS date_id, DATE'2020-01-15' AS date_value UNION ALL SELECT 70L, DATE'2020-02-15' UNION ALL SELECT 71L, DATE'2020-03-15'")
+    days = batch_days(staged, dates)
+    assert sorted(r.date_id for r in days.collect()) == [40, 70] and sorted(date_blocks(days)) == [1, 2]
+
+
 @pytest.mark.parametrize("odd", [{SOURCE_FILE: None}, {LINE_NO: -1}, {LINE_NO: 1 << 62}])
 def test_positions_that_fit_no_number_are_compared_as_they_are(spark, odd):
     rows = [row(3, "2020-01-15", "Kisu", "Maize", "10", "b.csv"), row(3, "2020-01-15", "Kisu", "Maize", "10", "a.csv")]
