@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricestar.config import materialize
 from pricestar.functions.dates import parse_day
 from pricestar.functions.prices import storable
 from pricestar.model import (
@@ -205,17 +206,29 @@ def grain_price_conflicts(staged: DataFrame) -> DataFrame:
             .where(F.col("staged_rows") >= 2))
 
 
-def ignored_price_revisions(staged: DataFrame, view: DataFrame) -> DataFrame:
-    """Batch prices of already stored grains that differ from every stored price."""
-    batch = staged_grains(staged).distinct()
+def ignored_price_revisions(staged: DataFrame, facts: DataFrame, dimensions: dict[str, DataFrame],
+                            star: StarSpec = FOOD_PRICE_STAR) -> DataFrame:
+    """Batch prices of already stored grains that differ from every stored price.
+
+    Both sides are compared by numbers that stand for the natural keys of the stored members, so that no texts are
+    shuffled.  Members that share a natural key have one number.
+    """
+    batch, stored, numbered = staged_grains(staged), facts.select(*star.foreign_keys, "price_kes"), {}
+    for spec in star.dimensions:
+        keys, number = list(spec.natural_key), f"_{spec.label}"
+        members = dimensions[spec.table].select(spec.surrogate_key, *keys)
+        numbered[number] = materialize(members.select(*keys).distinct().withColumn(number, F.monotonically_increasing_id()), "members")
+        batch = batch.join(numbered[number], keys).drop(*keys)
+        stored = stored.join(members.join(numbered[number], keys).select(spec.surrogate_key, number).distinct(),
+                             spec.surrogate_key).drop(spec.surrogate_key)
     # The calendar bounds the days, so they can be broadcast to cut the stored history first.
-    days = F.broadcast(batch.select("date_value").distinct())
-    stored = (view.join(days, "date_value", "left_semi").select(*GRAIN_COLUMNS, "price_kes").distinct()
-              .groupBy(*GRAIN_COLUMNS)
-              .agg(F.array_sort(F.collect_list("price_kes")).alias("stored_price_kes")))
-    return (batch.join(stored, list(GRAIN_COLUMNS), "inner")
-            .where(~F.array_contains("stored_price_kes", F.col("price_kes")))
-            .select(*GRAIN_COLUMNS, "price_kes", "stored_price_kes"))
+    days = staged.select("date").distinct().select(parse_day("date").alias("date_value")).join(numbered["_date"], "date_value")
+    stored = (stored.join(F.broadcast(days.select("_date").distinct()), "_date", "left_semi")
+              .groupBy(*numbered).agg(F.array_sort(F.collect_set("price_kes")).alias("stored_price_kes")))
+    revised = batch.join(stored, list(numbered)).where(~F.array_contains("stored_price_kes", F.col("price_kes"))).distinct()
+    for number, keys in numbered.items():
+        revised = revised.join(keys, number)
+    return revised.select(*GRAIN_COLUMNS, "price_kes", "stored_price_kes")
 
 
 def stored_grain_repeats(fact: DataFrame, star: StarSpec = FOOD_PRICE_STAR) -> DataFrame:

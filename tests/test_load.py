@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricestar.config import materialize
 from pricestar.model import FOOD_PRICE_STAR, LINE_NO, SOURCE_FILE
-from pricestar.operators import analytics, staging
+from pricestar.operators import analytics, quality, staging
 from pricestar.operators.busy_keys import look_up
 from pricestar.operators.facts import batch_days, date_blocks
 from pricestar.plans import load, queries
@@ -177,3 +177,24 @@ def test_rows_of_a_busy_market_are_spread_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert len(per_task) == 8 and per_task[-1] <= 2 * per_task[4]
+
+
+def test_price_revisions_are_found_without_shuffling_texts(spark, scratch):
+    wh = warehouse(spark, scratch, "wh")
+    load.load_feed_batch(wh, feed(spark, [row(3, "2020-01-15", "Kisu", "Maize", "10"), row(4, "2020-01-15", "Goka", "Maize", "20")]))
+    dims = {d.table: wh.read(d.table) for d in FOOD_PRICE_STAR.dimensions}
+    # Kisu is stored a second time, with a price of its own.
+    dims["dim_location"] = dims["dim_location"].union(dims["dim_location"].where("market = 'Kisu'").withColumn("location_id", F.lit(9).cast("bigint")))
+    facts = wh.read("fact_food_prices")
+    kisu = dims["dim_location"].where("market = 'Kisu' AND location_id < 9").first().location_id
+    facts = facts.union(facts.where(F.col("location_id") == kisu)
+                        .withColumns({"location_id": F.lit(9).cast("bigint"), "price_kes": F.lit("11").cast("decimal(10,2)")}))
+    staged = staging.extract_and_clean(feed(spark, [
+        row(3 + i, "2020-01-15", market, "Maize", price) for i, (market, price) in enumerate(
+            [("Kisu", "10"), ("Kisu", "11"), ("Kisu", "12"), ("Goka", "20"), ("Goka", "21"), ("Far", "5")])]), store=True)
+    revised = quality.ignored_price_revisions(staged, facts, dims)
+    assert {(r.market, int(r.price_kes), tuple(map(int, r.stored_price_kes))) for r in revised.collect()} == {
+        ("Kisu", 12, (10, 11)), ("Goka", 21, (20,))}
+    assert revised.count() == 2
+    exchanges = [line for line in revised._jdf.queryExecution().executedPlan().toString().split("\n") if "hashpartitioning(" in line]
+    assert exchanges and not any("market#" in line for line in exchanges)
